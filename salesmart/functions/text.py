@@ -20,7 +20,10 @@ NULL_TOKENS = [
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-_VERBOSE = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+_VERBOSE = "(?i)^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}$"
+
+# Characters trimmed from both ends of a value.
+WHITE_SPACE = " \t\n\r\f\u000b\u00a0"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,8 +31,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, no-break)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_verbose_date(c: Column | str) -> Column:
@@ -37,20 +40,12 @@ def parse_verbose_date(c: Column | str) -> Column:
 
     A leading weekday ('letters, ') is dropped without being checked. The month must be
     a full English name in any case, the day one or two digits, the year four digits,
-    and together they must name a real date ('February 30, 2021' is null).
+    and together they must name a real date ('February 30, 2021' is null). The shape
+    is checked by one pattern; Spark's strict, case-insensitive date parser does the
+    rest.
     """
     rest = F.regexp_replace(strip_space(c), r"^[A-Za-z]+, ", "")
-    month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_NAMES]),
-        F.lower(F.regexp_extract(rest, _VERBOSE, 1)),
-    )
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(rest, _VERBOSE, 3),
-        F.lpad(month.cast("string"), 2, "0"),
-        F.lpad(F.regexp_extract(rest, _VERBOSE, 2), 2, "0"),
-    )
-    return F.when(rest.rlike(_VERBOSE) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(rest.rlike(_VERBOSE), F.try_to_date(rest, "MMMM d, yyyy"))
 
 
 def clean_currency(c: Column | str, dtype: str = MONEY) -> Column:

@@ -16,5 +16,17 @@ WAREHOUSE_NAMES = {
 }
 
 
+# Tables large enough that per-row parsing should use every core.
+BALANCED = {"order_lines", "landing_lines"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A landed table. A large table stored in fewer splits than the cluster has
+    cores is spread evenly first, so its parsing is not left to a few tasks; inputs
+    already split wider than that are read as they are."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if name in BALANCED:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
