@@ -117,3 +117,22 @@ def _same_place(left: DataFrame, right: DataFrame, prefix: str):
         term = left[c].eqNullSafe(right[f"{prefix}{c}"])
         cond = term if cond is None else cond & term
     return cond
+
+
+def order_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on date, reseller or employee.
+
+    An order summary takes the earliest date and the smallest employee key, so an
+    order whose lines disagree is credited by rule rather than by fact; this lists
+    them with the number of distinct non-null values each attribute takes.
+    """
+    lines = read_table(spark, data_dir, "order_lines").select(
+        "SalesOrderNumber", parse_verbose_date("OrderDate").alias("d"),
+        "ResellerKey", integer_text("EmployeeKey").alias("e"))
+    per_order = lines.groupBy("SalesOrderNumber").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("d").alias("dates"),
+        F.count_distinct("ResellerKey").alias("resellers"),
+        F.count_distinct("e").alias("employees"))
+    return per_order.where((F.col("dates") > 1) | (F.col("resellers") > 1)
+                           | (F.col("employees") > 1))
