@@ -46,6 +46,7 @@ def change(cid, minute, op, old, values=None):
 
 
 def test_chains_moves_and_copies(spark):
+    # Made-up lines and changes for the test.
     lines = [line("SO1", "1"), line("SO1", "1"), line("SO1", "2"), line("SO2", "3"),
              line(None, "4"), line("SO3", None)]
     changes = [
@@ -77,3 +78,15 @@ def test_feed_matches_replay(spark, data_root, folder):
     expected = replay([tuple(r) for r in ldf.select(LINE_COLUMNS).collect()],
                       [r.asDict() for r in cdf.collect()])
     assert got == expected
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, data_root):
+    from salesmart.operators import facts
+    from salesmart.plans.integrity import refresh_sales_orders_incremental
+
+    d = f"{data_root}/odd"
+    lines = apply_changes(read_table(spark, d, "order_lines"),
+                          read_table(spark, d, "order_line_changes"))
+    full = facts.sales_orders(facts.retype_lines(lines))
+    got = refresh_sales_orders_incremental(spark, d)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in full.collect())
