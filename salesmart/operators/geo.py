@@ -18,6 +18,7 @@ from salesmart.operators import polygon_union
 from salesmart.operators.geocode import PLACE
 
 BAND = 0.25  # degrees of latitude per band
+CELL = 1.0  # degrees per side of the bounding-box grid
 
 
 def outer_rings(relations: DataFrame) -> DataFrame:
@@ -60,14 +61,36 @@ def _band(y):
     return F.floor(y / F.lit(BAND)).cast("long")
 
 
+def _cell(v):
+    return F.floor(v / F.lit(CELL)).cast("long")
+
+
 def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str]) -> DataFrame:
     """(id_cols..., area) for every point (columns id_cols, x, y) strictly inside an
     area by the even-odd crossing rule; points on a boundary may go either way.
-    `id_cols` must identify a point: crossings are counted per id and area."""
+    `id_cols` must identify a point: crossings are counted per id and area.
+
+    Two equi-joins keep the work local. Points first meet the areas whose bounding
+    box covers their grid cell (boxes are copied to each cell of size CELL they
+    touch); then each (point, area) meets only that area's segments in the point's
+    latitude band.
+    """
+    boxes = segments.groupBy("area").agg(
+        F.min(F.least("x1", "x2")).alias("xmin"), F.max(F.greatest("x1", "x2")).alias("xmax"),
+        F.min(F.least("y1", "y2")).alias("ymin"), F.max(F.greatest("y1", "y2")).alias("ymax"))
+    box_cells = boxes.select(
+        "area", "xmin", "xmax", "ymin", "ymax",
+        F.explode(F.sequence(_cell(F.col("ymin")), _cell(F.col("ymax")))).alias("cy"),
+    ).select("*", F.explode(F.sequence(_cell(F.col("xmin")),
+                                       _cell(F.col("xmax")))).alias("cx"))
+    pts = points.withColumns({"cy": _cell(F.col("y")), "cx": _cell(F.col("x"))})
+    cand = pts.join(box_cells, ["cy", "cx"]).where(
+        (F.col("x") >= F.col("xmin")) & (F.col("x") <= F.col("xmax"))
+        & (F.col("y") >= F.col("ymin"))
+        & (F.col("y") <= F.col("ymax"))).select(*id_cols, "x", "y", "area")
     seg = segments.withColumn("band", F.explode(F.sequence(
         _band(F.least("y1", "y2")), _band(F.greatest("y1", "y2")))))
-    pts = points.withColumn("band", _band(F.col("y")))
-    j = pts.join(seg, "band")
+    j = cand.withColumn("band", _band(F.col("y"))).join(seg, ["area", "band"])
     crosses = (((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))
                & (F.col("x") < F.col("x1") + (F.col("y") - F.col("y1"))
                   * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))
