@@ -1,29 +1,63 @@
 """Continuous application of the order-line change feed.
 
 Each micro-batch appends its changes to a change log, under a `batch=<id>` folder it
-replaces as a whole, then writes a new Sales version computed from the base lines and
-the whole log. Because the log is deduplicated by change_id and applied in
-(change_ts, change_id) order, late and repeated deliveries give the same lines as a
-single batch run over the finished feed, and a replayed batch changes nothing.
+replaces as a whole. Lines at keys that no update or delete names can never change,
+so the base is never rewritten: a batch recomputes only the lines at named keys, plus
+inserted lines, from the base and the whole log, and writes them as a new version.
+The current Sales is the untouched base together with that version.
+
+The log is deduplicated by change_id and applied in (change_ts, change_id) order, so
+late and repeated deliveries give the same lines as one batch run over the finished
+feed, and a replayed micro-batch only rewrites what it wrote before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators.changes import apply_changes
+from salesmart.functions.text import sales_order_key
+from salesmart.operators.changes import apply_changes, distinct_changes
+from salesmart.operators.facts import LINE_COLUMNS
+from salesmart.operators.joins import small_side
 from salesmart.store import read_if_exists
 
+LOG_SCHEMA = ("change_id bigint, change_ts timestamp, op string, OldSalesOrderKey string, "
+              + ", ".join(f"{c} string" for c in LINE_COLUMNS))
+LOG_SCHEMA_COLUMNS = [c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]
+
+
+def named_keys(log: DataFrame) -> DataFrame:
+    """Distinct line keys that some update or delete of the log names."""
+    return (distinct_changes(log).where(F.col("op").isin("update", "delete")
+                                        & F.col("OldSalesOrderKey").isNotNull())
+            .select(F.col("OldSalesOrderKey").alias("__key")).distinct())
+
+
+def _split(base: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    k = small_side(keys)
+    keyed = base.select(*LINE_COLUMNS).withColumn("__key", sales_order_key())
+    untouched = keyed.join(k, "__key", "left_anti").drop("__key")
+    touched = keyed.join(k, "__key", "left_semi").drop("__key")
+    return untouched, touched
+
 
 def apply_batch(changes: DataFrame, batch_id: int, base: DataFrame, root: str) -> None:
     spark = changes.sparkSession
-    changes.write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
+    changes.select(*LOG_SCHEMA_COLUMNS).write.mode("overwrite").parquet(
+        f"{root}/log/batch={batch_id}")
     log = spark.read.parquet(f"{root}/log").drop("batch")
-    apply_changes(base, log).write.mode("overwrite").parquet(f"{root}/sales/v={batch_id}")
+    keys = named_keys(log)
+    keys.write.mode("overwrite").parquet(f"{root}/keys/v={batch_id}")
+    keys = spark.read.parquet(f"{root}/keys/v={batch_id}")
+    _, touched = _split(base, keys)
+    apply_changes(touched, log).write.mode("overwrite").parquet(
+        f"{root}/touched/v={batch_id}")
     spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite") \
         .parquet(f"{root}/current")
 
 
+
 def start_change_stream(spark: SparkSession, source_dir: str, schema, base: DataFrame,
                         root: str, checkpoint: str, files_per_batch: int = 1):
     """Start (or resume) applying change files arriving in `source_dir` to `base`;
@@ -36,15 +70,12 @@ def start_change_stream(spark: SparkSession, source_dir: str, schema, base: Data
 
 
 def current_sales(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
-    """The latest Sales version, or the base lines with their keys before any batch."""
+    """The Sales lines as of the latest completed micro-batch, with SalesOrderKey."""
     current = read_if_exists(spark, f"{root}/current")
     if current is None:
-        return apply_changes(base, spark.createDataFrame([], _empty_log_schema()))
+        return base.select(*LINE_COLUMNS).withColumn("SalesOrderKey", sales_order_key())
     version = current.first()["version"]
-    return spark.read.parquet(f"{root}/sales/v={version}")
-
-
-def _empty_log_schema() -> str:
-    from salesmart.operators.facts import LINE_COLUMNS
-    return ("change_id bigint, change_ts timestamp, op string, OldSalesOrderKey string, "
-            + ", ".join(f"{c} string" for c in LINE_COLUMNS))
+    keys = spark.read.parquet(f"{root}/keys/v={version}")
+    untouched, _ = _split(base, keys)
+    kept = untouched.withColumn("SalesOrderKey", sales_order_key())
+    return kept.unionByName(spark.read.parquet(f"{root}/touched/v={version}"))
