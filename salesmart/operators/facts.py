@@ -147,6 +147,9 @@ def target_attainment(targets: DataFrame, monthly: DataFrame) -> DataFrame:
         F.col("EmployeeID").alias("__id"), F.col("TargetMonth").alias("__month"),
         F.col("TotalSales").alias("__sales"), F.col("TotalMargin").alias("__margin"),
         F.lit(True).alias("__matched"))
+    # Monthly totals are one row per salesperson and month, so they are broadcast and
+    # the target rows, however repeated, stream through without a shuffle.
+    m = small_side(m)
     j = t.join(m, (t.EmployeeID == m["__id"]) & (t.TargetMonth == m["__month"]), "left")
     sales = F.coalesce(F.col("__sales"), F.lit(0).cast("decimal(29,4)"))
     return j.select(

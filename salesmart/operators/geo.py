@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.geo import normalize_postal_code, ring_of, tag
 from salesmart.operators import polygon_union
 from salesmart.operators.geocode import PLACE
+from salesmart.operators.joins import small_side
 
 BAND = 0.25  # degrees of latitude per band
 CELL = 1.0  # degrees per side of the bounding-box grid
@@ -83,6 +84,9 @@ def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str])
         F.explode(F.sequence(_cell(F.col("ymin")), _cell(F.col("ymax")))).alias("cy"),
     ).select("*", F.explode(F.sequence(_cell(F.col("xmin")),
                                        _cell(F.col("xmax")))).alias("cx"))
+    # Area outlines do not grow with the number of points: both lookups are broadcast
+    # (after a size check), so a band crowded with points is never one task's work.
+    box_cells = small_side(box_cells)
     pts = points.withColumns({"cy": _cell(F.col("y")), "cx": _cell(F.col("x"))})
     cand = pts.join(box_cells, ["cy", "cx"]).where(
         (F.col("x") >= F.col("xmin")) & (F.col("x") <= F.col("xmax"))
@@ -90,7 +94,8 @@ def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str])
         & (F.col("y") <= F.col("ymax"))).select(*id_cols, "x", "y", "area")
     seg = segments.withColumn("band", F.explode(F.sequence(
         _band(F.least("y1", "y2")), _band(F.greatest("y1", "y2")))))
-    j = cand.withColumn("band", _band(F.col("y"))).join(seg, ["area", "band"])
+    seg_side = small_side(seg)
+    j = cand.withColumn("band", _band(F.col("y"))).join(seg_side, ["area", "band"])
     crosses = (((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))
                & (F.col("x") < F.col("x1") + (F.col("y") - F.col("y1"))
                   * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))
