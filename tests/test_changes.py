@@ -90,3 +90,28 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root):
     full = facts.sales_orders(facts.retype_lines(lines))
     got = refresh_sales_orders_incremental(spark, d)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in full.collect())
+
+
+def test_next_value_across_partitions(spark):
+    import random
+
+    from salesmart.operators.numbering import next_value
+
+    # Made-up rows for the test: one hot key with sparse marked rows, and small keys.
+    rng = random.Random(3)
+    rows = [("hot", t, t if rng.random() < 0.05 else None) for t in range(4000)]
+    rows += [(f"k{i}", t, t if rng.random() < 0.5 else None) for i in range(30) for t in range(5)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, t bigint, v bigint")
+    got = {(r["g"], r["t"]): r["nxt"]
+           for r in next_value(df, "g", ["t"], "v", "nxt", partitions=8).collect()}
+    expected = {}
+    by_group = {}
+    for g, t, v in rows:
+        by_group.setdefault(g, []).append((t, v))
+    for g, items in by_group.items():
+        items.sort()
+        for i, (t, _) in enumerate(items):
+            later = [v for _, v in items[i + 1:] if v is not None]
+            expected[(g, t)] = later[0] if later else None
+    assert got == expected
