@@ -136,3 +136,21 @@ def order_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("e").alias("employees"))
     return per_order.where((F.col("dates") > 1) | (F.col("resellers") > 1)
                            | (F.col("employees") > 1))
+
+
+def margin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose line margins do not add up to their order margin.
+
+    A line's margin is Sales - Cost and is null when either is missing, while an
+    order's margin is its summed sales minus its summed costs, which skip missing
+    values on each side separately. The two disagree exactly on orders with a line
+    that has one amount but not the other; this lists them with both figures.
+    """
+    lines = read_table(spark, data_dir, "order_lines").select(
+        "SalesOrderNumber", clean_currency("Sales").alias("s"),
+        clean_currency("Cost").alias("c"))
+    per_order = lines.groupBy("SalesOrderNumber").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("s") - F.col("c")).cast("decimal(30,4)").alias("line_margin"),
+        (F.sum("s") - F.sum("c")).cast("decimal(30,4)").alias("order_margin"))
+    return per_order.where(~F.col("line_margin").eqNullSafe(F.col("order_margin")))
