@@ -21,12 +21,18 @@ BALANCED = {"order_lines", "landing_lines"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table. A large table stored in fewer splits than the cluster has
-    cores is spread evenly first, so its parsing is not left to a few tasks; inputs
-    already split wider than that are read as they are."""
+    """A landed table.
+
+    The text tables that every job parses row by row are spread evenly first when
+    they arrive in so few splits that most cores would sit idle (a file of a few
+    large row groups cannot be split further). Inputs split at least half as wide
+    as the cluster are read as they are; `salesmart.rebalance.enabled=false` turns
+    the spreading off.
+    """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if name in BALANCED:
+    enabled = spark.conf.get("salesmart.rebalance.enabled", "true").lower() == "true"
+    if name in BALANCED and enabled:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() * 2 <= cores:
             df = df.repartition(cores)
     return df
