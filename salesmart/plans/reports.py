@@ -100,14 +100,14 @@ def reseller_sales_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(*PLACE).agg(F.sum("n").alias("lines"), F.sum("s").alias("sales"))
             .select(*[F.col(c).alias(f"__s_{c}") for c in PLACE], "lines", "sales"))
     places = resellers.groupBy(*PLACE).agg(F.count(F.lit(1)).alias("resellers"))
-    joined = places.join(sold, _same_place(places, sold, "__s_"), "left").select(
-        *PLACE, "resellers",
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.col("sales").cast("decimal(29,4)").alias("sales"))
-    geo = geocode_places(joined.select(*PLACE), read_table(spark, data_dir, "gazetteer"))
+    # The geocode starts from the places alone, so the lines are aggregated once.
+    geo = geocode_places(places.select(*PLACE), read_table(spark, data_dir, "gazetteer"))
     geo = geo.select(*[F.col(c).alias(f"__g_{c}") for c in PLACE], "Latitude", "Longitude")
-    return joined.join(geo, _same_place(joined, geo, "__g_"), "left").select(
-        *PLACE, "resellers", "lines", "sales", "Latitude", "Longitude")
+    joined = places.join(sold, _same_place(places, sold, "__s_"), "left")
+    return joined.join(geo, _same_place(places, geo, "__g_"), "left").select(
+        *[places[c] for c in PLACE], "resellers",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.col("sales").cast("decimal(29,4)").alias("sales"), "Latitude", "Longitude")
 
 
 def _same_place(left: DataFrame, right: DataFrame, prefix: str):
