@@ -17,6 +17,7 @@ from salesmart.functions.geo import normalize_postal_code, ring_of, tag
 from salesmart.operators import polygon_union
 from salesmart.operators.geocode import PLACE
 from salesmart.operators.joins import small_side
+from salesmart.store import checkpoint_dir
 
 BAND = 0.25  # degrees of latitude per band
 CELL = 1.0  # degrees per side of the bounding-box grid
@@ -66,36 +67,46 @@ def _cell(v):
     return F.floor(v / F.lit(CELL)).cast("long")
 
 
-def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str]) -> DataFrame:
-    """(id_cols..., area) for every point (columns id_cols, x, y) strictly inside an
-    area by the even-odd crossing rule; points on a boundary may go either way.
-    `id_cols` must identify a point: crossings are counted per id and area.
-
-    Two equi-joins keep the work local. Points first meet the areas whose bounding
-    box covers their grid cell (boxes are copied to each cell of size CELL they
-    touch); then each (point, area) meets only that area's segments in the point's
-    latitude band.
-    """
+def area_boxes(segments: DataFrame) -> DataFrame:
+    """Each area's bounding box, copied to every CELL-sized grid cell it touches."""
     boxes = segments.groupBy("area").agg(
         F.min(F.least("x1", "x2")).alias("xmin"), F.max(F.greatest("x1", "x2")).alias("xmax"),
         F.min(F.least("y1", "y2")).alias("ymin"), F.max(F.greatest("y1", "y2")).alias("ymax"))
-    box_cells = boxes.select(
+    return boxes.select(
         "area", "xmin", "xmax", "ymin", "ymax",
         F.explode(F.sequence(_cell(F.col("ymin")), _cell(F.col("ymax")))).alias("cy"),
     ).select("*", F.explode(F.sequence(_cell(F.col("xmin")),
                                        _cell(F.col("xmax")))).alias("cx"))
-    # Area outlines do not grow with the number of points: both lookups are broadcast
-    # (after a size check), so a band crowded with points is never one task's work.
-    box_cells = small_side(box_cells)
+
+
+def banded_segments(segments: DataFrame) -> DataFrame:
+    """Segments copied to every latitude band they span."""
+    return segments.withColumn("band", F.explode(F.sequence(
+        _band(F.least("y1", "y2")), _band(F.greatest("y1", "y2")))))
+
+
+def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str],
+                    boxes: DataFrame | None = None,
+                    banded: DataFrame | None = None) -> DataFrame:
+    """(id_cols..., area) for every point (columns id_cols, x, y) strictly inside an
+    area by the even-odd crossing rule; points on a boundary may go either way.
+    `id_cols` must identify a point: crossings are counted per id and area.
+
+    Two equi-joins keep the work local. Points first meet the areas whose bounding
+    box covers their grid cell (`area_boxes`); then each (point, area) meets only
+    that area's segments in the point's latitude band (`banded_segments`). Area
+    outlines do not grow with the number of points, so both lookups are broadcast
+    after a size check, and a band crowded with points is never one task's work.
+    `boxes` and `banded` may be passed in when already built.
+    """
+    boxes = small_side(area_boxes(segments) if boxes is None else boxes)
+    banded = small_side(banded_segments(segments) if banded is None else banded)
     pts = points.withColumns({"cy": _cell(F.col("y")), "cx": _cell(F.col("x"))})
-    cand = pts.join(box_cells, ["cy", "cx"]).where(
+    cand = pts.join(boxes, ["cy", "cx"]).where(
         (F.col("x") >= F.col("xmin")) & (F.col("x") <= F.col("xmax"))
         & (F.col("y") >= F.col("ymin"))
         & (F.col("y") <= F.col("ymax"))).select(*id_cols, "x", "y", "area")
-    seg = segments.withColumn("band", F.explode(F.sequence(
-        _band(F.least("y1", "y2")), _band(F.greatest("y1", "y2")))))
-    seg_side = small_side(seg)
-    j = cand.withColumn("band", _band(F.col("y"))).join(seg_side, ["area", "band"])
+    j = cand.withColumn("band", _band(F.col("y"))).join(banded, ["area", "band"])
     crosses = (((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))
                & (F.col("x") < F.col("x1") + (F.col("y") - F.col("y1"))
                   * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))
@@ -103,11 +114,79 @@ def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str])
             .where(F.col("n") % 2 == 1).select(*id_cols, "area"))
 
 
+class MapLayers:
+    """The frames a job derives from one map extract, each built once.
+
+    Every layer is checkpointed the first time it is used, so the several steps of
+    a geography job that need state outlines, rings or address points read them
+    from one materialised copy instead of re-deriving them from the relations.
+    Layers are small next to the map itself, and do not grow with the sales data.
+    """
+
+    def __init__(self, nodes: DataFrame | None, relations: DataFrame):
+        self.nodes, self.relations = nodes, relations
+        self._built: dict[str, DataFrame] = {}
+
+    def _layer(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            checkpoint_dir(self.relations.sparkSession)
+            self._built[name] = build().checkpoint()
+        return self._built[name]
+
+    @property
+    def segments(self) -> DataFrame:
+        return self._layer("segments", lambda: boundary_segments(state_areas(self.relations)))
+
+    @property
+    def boxes(self) -> DataFrame:
+        return self._layer("boxes", lambda: area_boxes(self.segments))
+
+    @property
+    def banded(self) -> DataFrame:
+        return self._layer("banded", lambda: banded_segments(self.segments))
+
+    @property
+    def rings(self) -> DataFrame:
+        return self._layer("rings", lambda: outer_rings(self.relations))
+
+    @property
+    def admin_rings(self) -> DataFrame:
+        """Rings of administrative relations with their name tag."""
+        def build():
+            t = F.col("tags")
+            named = self.relations.where(tag(t, "boundary") == "administrative").select(
+                "relation_id", tag(t, "name").alias("name"))
+            return self.rings.join(named, "relation_id")
+        return self._layer("admin_rings", build)
+
+    @property
+    def postal(self) -> DataFrame:
+        return self._layer("postal", lambda: postal_relations(self.relations))
+
+    @property
+    def addresses(self) -> DataFrame:
+        """(__city, __state, __postcode) of address nodes inside a state."""
+        def build():
+            t = F.col("tags")
+            addr = self.nodes.where(tag(t, "addr:city").isNotNull()
+                                    & tag(t, "addr:postcode").isNotNull())
+            inside = self.inside(addr.select("node_id", F.col("lon").alias("x"),
+                                              F.col("lat").alias("y")), ["node_id"])
+            return addr.join(inside, "node_id").select(
+                tag(t, "addr:city").alias("__city"), F.col("area").alias("__state"),
+                tag(t, "addr:postcode").alias("__postcode"))
+        return self._layer("addresses", build)
+
+    def inside(self, points: DataFrame, id_cols: list[str]) -> DataFrame:
+        """`points_in_areas` against the states of this map."""
+        return points_in_areas(points, self.segments, id_cols, self.boxes, self.banded)
+
+
 def nodes_in_states(nodes: DataFrame, relations: DataFrame) -> DataFrame:
     """(node_id, state) for map nodes strictly inside a state's area."""
     pts = nodes.select("node_id", F.col("lon").alias("x"), F.col("lat").alias("y"))
-    return points_in_areas(pts, boundary_segments(state_areas(relations)),
-                           ["node_id"]).withColumnRenamed("area", "state")
+    return MapLayers(nodes, relations).inside(pts, ["node_id"]).withColumnRenamed(
+        "area", "state")
 
 
 def pending_places(resellers: DataFrame, shape_only: bool = False) -> DataFrame:
@@ -124,20 +203,15 @@ def complete(places: DataFrame) -> DataFrame:
                         & F.col("CountryRegion").isNotNull())
 
 
-def city_boundary_rings(places: DataFrame, relations: DataFrame) -> DataFrame:
+def city_boundary_rings(places: DataFrame, layers: MapLayers) -> DataFrame:
     """Per place, the rings of administrative relations named after its city with a
     vertex inside its state, ordered by relation then member; null when none."""
-    t = F.col("tags")
-    named = relations.where(tag(t, "boundary") == "administrative").select(
-        "relation_id", tag(t, "name").alias("name"))
-    rings = outer_rings(relations).join(named, "relation_id")
-    cand = complete(places).join(rings, F.col("City") == F.col("name"))
+    cand = complete(places).join(layers.admin_rings, F.col("City") == F.col("name"))
     vertices = (cand.select(*PLACE, "relation_id", F.explode("ring").alias("p"))
                 .select(*PLACE, "relation_id", F.col("p.lon").alias("x"),
                         F.col("p.lat").alias("y")).distinct())
     # Each vertex is its own point: the crossing parity is taken per vertex.
-    inside = points_in_areas(vertices, boundary_segments(state_areas(relations)),
-                             PLACE + ["relation_id", "x", "y"])
+    inside = layers.inside(vertices, PLACE + ["relation_id", "x", "y"])
     ok = (inside.where(F.col("area") == F.col("StateProvince"))
           .select(*PLACE, "relation_id").distinct())
     kept = cand.join(ok, PLACE + ["relation_id"], "left_semi")
@@ -160,23 +234,10 @@ def _with_places(places: DataFrame, found: DataFrame, defaults: dict) -> DataFra
                             if v is not None})
 
 
-def address_postcodes(nodes: DataFrame, relations: DataFrame) -> DataFrame:
-    """(__city, __state, __postcode) of address nodes with addr:city and addr:postcode that
-    lie inside a state."""
-    t = F.col("tags")
-    addr = nodes.where(tag(t, "addr:city").isNotNull() & tag(t, "addr:postcode").isNotNull())
-    inside = nodes_in_states(addr, relations)
-    return addr.join(inside, "node_id").select(
-        tag(t, "addr:city").alias("__city"), F.col("state").alias("__state"),
-        tag(t, "addr:postcode").alias("__postcode"))
-
-
-def place_postcodes(places: DataFrame, nodes: DataFrame, relations: DataFrame) -> DataFrame:
+def place_postcodes(places: DataFrame, layers: MapLayers) -> DataFrame:
     """Per place, its sorted distinct normalised postcodes (empty when none)."""
-    codes = address_postcodes(nodes, relations)
-    p = complete(places)
-    j = p.join(codes, (F.col("City") == F.col("__city"))
-               & (F.col("StateProvince") == F.col("__state")))
+    j = complete(places).join(layers.addresses, (F.col("City") == F.col("__city"))
+                              & (F.col("StateProvince") == F.col("__state")))
     found = j.groupBy(*PLACE).agg(F.sort_array(F.collect_set(
         normalize_postal_code(F.col("__postcode"), F.col("CountryRegion")))).alias("codes"))
     return _with_places(places, found, {"codes": F.array().cast("array<string>")})
@@ -191,17 +252,15 @@ def postal_relations(relations: DataFrame) -> DataFrame:
     return r.withColumn("code", normalize_postal_code(F.col("raw"), F.col("country")))
 
 
-def postal_rings(places: DataFrame, nodes: DataFrame, relations: DataFrame) -> DataFrame:
+def postal_rings(places: DataFrame, layers: MapLayers) -> DataFrame:
     """(place..., relation_id, member_index, ring) of postal areas whose postcode,
     normalised by the place's country, is one of the place's codes."""
-    codes = place_postcodes(places, nodes, relations).select(
-        *PLACE, F.explode("codes").alias("code"))
-    rel = postal_relations(relations).where(F.col("country").isNotNull())
+    codes = place_postcodes(places, layers).select(*PLACE, F.explode("codes").alias("code"))
+    rel = layers.postal.where(F.col("country").isNotNull())
     matched = codes.join(rel, (F.col("CountryRegion") == F.col("country"))
                          & (codes["code"] == rel["code"]))
     return matched.select(*PLACE, "relation_id").distinct().join(
-        outer_rings(relations), "relation_id").select(
-        *PLACE, "relation_id", "member_index", "ring")
+        layers.rings, "relation_id").select(*PLACE, "relation_id", "member_index", "ring")
 
 
 def dissolve(rings: DataFrame, salt_buckets: int = 16) -> DataFrame:

@@ -44,10 +44,14 @@ def outer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.outer_rings(_t(spark, data_dir, "osm_relations"))
 
 
+def _layers(spark, data_dir) -> geo.MapLayers:
+    return geo.MapLayers(_t(spark, data_dir, "osm_nodes"), _t(spark, data_dir, "osm_relations"))
+
+
 def city_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundary rings of each pending place's city inside its state, unmerged."""
     places = geo.complete(pending_geocodes(spark, data_dir))
-    return geo.city_boundary_rings(places, _t(spark, data_dir, "osm_relations"))
+    return geo.city_boundary_rings(places, _layers(spark, data_dir))
 
 
 def normalize_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +61,11 @@ def normalize_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised postcodes of each shapeless place's city inside its state."""
-    return geo.place_postcodes(pending_shapes(spark, data_dir),
-                               _t(spark, data_dir, "osm_nodes"),
-                               _t(spark, data_dir, "osm_relations"))
+    return geo.place_postcodes(pending_shapes(spark, data_dir), _layers(spark, data_dir))
 
 
-def _postal_rings(spark, data_dir, places):
-    return geo.postal_rings(places, _t(spark, data_dir, "osm_nodes"),
-                            _t(spark, data_dir, "osm_relations"))
+def _postal_rings(spark, data_dir, places, layers=None):
+    return geo.postal_rings(places, layers or _layers(spark, data_dir))
 
 
 def postal_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,11 @@ def dissolve_city_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.dissolve(_postal_rings(spark, data_dir, pending_shapes(spark, data_dir)))
 
 
-def _shape_or_point(spark, data_dir, resellers):
+def _shape_or_point(spark, data_dir, resellers, layers=None):
     places = geo.pending_places(resellers, shape_only=True)
     coded = geocode_places(places, _t(spark, data_dir, "gazetteer"))
-    shapes = geo.dissolve(_postal_rings(spark, data_dir, places)).select(*PLACE, "shape")
+    shapes = geo.dissolve(_postal_rings(spark, data_dir, places, layers)).select(
+        *PLACE, "shape")
     j = geo._with_places(coded, shapes, {})
     has_point = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
     return j.select(
@@ -98,10 +100,10 @@ def shape_or_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shape_or_point(spark, data_dir, _t(spark, data_dir, "resellers"))
 
 
-def _boundary_pass(spark, data_dir, resellers):
+def _boundary_pass(spark, data_dir, resellers, layers=None):
     places = geo.complete(geo.pending_places(resellers))
     coded = geocode_places(places, _t(spark, data_dir, "gazetteer"))
-    rings = geo.city_boundary_rings(places, _t(spark, data_dir, "osm_relations"))
+    rings = geo.city_boundary_rings(places, layers or _layers(spark, data_dir))
     src = geo._with_places(coded, rings, {}).select(
         *PLACE, "Latitude", "Longitude", multipolygon_wkt(F.col("rings")).alias("CityShape"))
     return keyed_update(resellers, src, PLACE,
@@ -109,8 +111,8 @@ def _boundary_pass(spark, data_dir, resellers):
                          "CityShape": "CityShape"})
 
 
-def _postal_pass(spark, data_dir, resellers):
-    src = _shape_or_point(spark, data_dir, resellers).where(F.col("kind") != "none")
+def _postal_pass(spark, data_dir, resellers, layers=None):
+    src = _shape_or_point(spark, data_dir, resellers, layers).where(F.col("kind") != "none")
     return keyed_update(resellers, src, PLACE,
                         {"Latitude": "Latitude", "Longitude": "Longitude",
                          "CityShape": "CityShape"})
@@ -131,11 +133,13 @@ def enrich_resellers_postal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_resellers_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both passes in order; the second starts from the first one's written table."""
+    """Both passes in order; the second starts from the first one's written table.
+    The map layers are derived once and shared by both passes."""
+    layers = _layers(spark, data_dir)
     first = store.write_parquet(
-        _boundary_pass(spark, data_dir, _t(spark, data_dir, "resellers")),
+        _boundary_pass(spark, data_dir, _t(spark, data_dir, "resellers"), layers),
         store.table_path(spark, data_dir, "geo_boundary", "Reseller"))
-    return store.write_parquet(_postal_pass(spark, data_dir, first),
+    return store.write_parquet(_postal_pass(spark, data_dir, first, layers),
                                store.table_path(spark, data_dir, "curated", "Reseller"))
 
 
