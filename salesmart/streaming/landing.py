@@ -58,6 +58,29 @@ def start_landing_stream(spark: SparkSession, source_dir: str, root: str,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def start_folder_stream(spark: SparkSession, landing_root: str, root: str,
+                        checkpoint: str, files_per_batch: int = 100):
+    """Start (or resume) the ingest of raw landing folders arriving under
+    `landing_root` as `<folder>/<file>`; takes what is available now, then stops.
+
+    The file source hands each file whole to one micro-batch, and the checkpoint
+    records which files were taken, so a restart neither repeats nor skips one.
+    """
+    stream = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+              .load(f"{landing_root.rstrip('/')}/*/*")
+              .select(F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("block"),
+                      F.col("value").alias("line")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        lines = landing.number_lines(df).withColumn(
+            "path", F.regexp_extract("path", r"([^/]+/[^/]+)$", 1))
+        load_batch(lines, batch_id, root)
+
+    return (stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, table_name, loaded, rejected) for every file taken so far."""
     status = read_if_exists(spark, f"{root}/status")

@@ -48,3 +48,28 @@ def test_ingest_folders(spark):
     defects = spark.read.parquet(f"{root}/defects").collect()
     assert [(d["table_name"], d["line_number"], d["contents"]) for d in defects] == [
         ("Sales", 1, "2\ttwo\textra")]
+
+
+def test_folder_stream_equals_batch_across_restart(spark):
+    from salesmart.streaming import landing as landing_stream
+
+    # Made-up landing drops for the test.
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    drops = {
+        "drop-1": {"Sales.csv": "k\tv\n1\tone\n2\ttwo\textra\n", "R.csv": "a\n1\n"},
+        "drop-2": {"Sales.csv": "k\tv\n3\tthree\n\n4\n", "notes.txt": "skip me\n"},
+    }
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, (name, files) in enumerate(drops.items()):
+        os.makedirs(os.path.join(base, name))
+        for f, text in files.items():
+            write(os.path.join(base, name, f), text)
+        landing_stream.start_folder_stream(spark, base, root, checkpoint,
+                                           files_per_batch=1).awaitTermination()
+    streamed = {tuple(r) for r in landing_stream.loaded_files(spark, root).collect()}
+    assert streamed == {("drop-1/Sales.csv", "Sales", 1, 1), ("drop-1/R.csv", "R", 1, 0),
+                        ("drop-2/Sales.csv", "Sales", 2, 0)}
+    rows = spark.read.parquet(f"{root}/tables/Sales").drop("batch").collect()
+    assert sorted((tuple(r) for r in rows), key=repr) == sorted(
+        [("1", "one"), ("3", "three"), ("4", None)], key=repr)
