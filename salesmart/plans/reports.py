@@ -7,7 +7,7 @@ share of the lines costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import clean_currency, integer_text, parse_verbose_date
@@ -154,3 +154,24 @@ def margin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("s") - F.col("c")).cast("decimal(30,4)").alias("line_margin"),
         (F.sum("s") - F.sum("c")).cast("decimal(30,4)").alias("order_margin"))
     return per_order.where(~F.col("line_margin").eqNullSafe(F.col("order_margin")))
+
+
+def salesperson_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per salesperson and assigned territory, with each territory's share of
+    the salesperson's sales across all territories, assigned or not.
+
+    Lines are first summed per (EmployeeKey, SalesTerritoryKey), so the share's
+    window runs over one row per pair, never over lines.
+    """
+    keys = ["EmployeeKey", "SalesTerritoryKey"]
+    per_pair = (read_table(spark, data_dir, "order_lines")
+                .where(F.col("EmployeeKey").isNotNull() & F.col("SalesTerritoryKey").isNotNull())
+                .select(*keys, clean_currency("Sales").alias("s"))
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
+                                    F.sum("s").cast("decimal(29,4)").alias("sales")))
+    total = F.sum("sales").over(Window.partitionBy("EmployeeKey"))
+    shares = per_pair.withColumn(
+        "share", F.when(total != 0, (F.col("sales") / total).cast("double")))
+    assigned = small_side(read_table(spark, data_dir, "salesperson_territories")
+                          .select(*keys).distinct())
+    return shares.join(assigned, keys, "left_semi").select(*keys, "lines", "sales", "share")
