@@ -138,9 +138,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     known = items.select("item_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     rarity = shared.groupBy("gram").agg(F.sum("places").alias("places"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy("places", "gram"))
-    seeds = known.join(rarity, "gram").withColumn("rank", rank).where(
-        F.col("rank") <= F.greatest(F.lit(MIN_SEEDS), F.col("n") / 2)).select("gram", "item_id")
-    pairs = (shared.select("passage", "gram").join(seeds, "gram").select("passage", "item_id").distinct()
+    seeds = known.join(rarity, "gram").select(
+        "gram", "item_id", (rank <= F.greatest(F.lit(MIN_SEEDS), F.col("n") / 2)).alias("rare"))
+    # Edits spare the n-grams that most copies have, so two common ones count as a seed too.
+    pairs = (shared.select("passage", "gram").join(seeds, "gram").groupBy("passage", "item_id")
+             .agg(F.bool_or("rare").alias("rare"), F.count(F.lit(1)).alias("n")).where("rare or n > 1")
+             .select("passage", "item_id")
              .join(passages.select("passage", "words"), "passage").join(items.select("item_id", "item_words"), "item_id"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
