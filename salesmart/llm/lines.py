@@ -1,14 +1,14 @@
 """Removal of lines that recur across documents, by a tree of line templates.
 
 The tree has a fixed depth: lines are told apart by their number of tokens, then by their
-leading tokens, with digits set aside. Within a leaf, a token seen at its place in too
-few texts is a variable field. Lines that share all other tokens share a template.
+leading tokens, with digits set aside. Within a leaf, a field whose value few texts have
+at its place is variable. Lines that share all other fields share a template.
 Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import checkpoint, read, text_key
@@ -17,40 +17,22 @@ LEADING_TOKENS = 4
 MIN_TEXTS = 3
 MIN_TOKENS = 3
 MIN_CONSTANT = 0.8
-# Leaves are first counted in this many buckets, whose flags fit 65,536 numbers.
-BUCKETS = 1 << 22
-
-
-def masked(text: Column) -> Column:
-    """Digits differ between lines of one template."""
-    return F.translate(text, "123456789", "000000000")
-
-
-def leaf(line: Column) -> Column:
-    tokens = F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    return F.xxhash64(tokens, masked(F.substring_index(line, " ", LEADING_TOKENS)))
+# A line is compared in this many fields at most: its tokens, or runs of them if it is long.
+FIELDS = 10
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is long enough to judge: text key, position, line, leaf, bucket."""
-    split = docs.select(*text_key(F.col("text")), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    line = split.select("text_h1", "text_h2", "at", F.trim("raw").alias("line"))
-    enough = F.length(F.substring_index("line", " ", MIN_TOKENS - 1)) < F.length("line")
-    return line.where(enough).withColumn("leaf", leaf(F.col("line"))).withColumn(
-        "bucket", F.pmod("leaf", F.lit(BUCKETS)))
-
-
-def _shared_leaves(lines: DataFrame) -> DataFrame:
-    """Lines in buckets with at least MIN_TEXTS lines; the others cannot recur.
-
-    The flags of all buckets are a table of at most 65,536 rows, whatever the input.
-    """
-    bit = F.expr("shiftleft(1L, cast(bucket % 64 as int))")
-    flags = (lines.groupBy("bucket").count().where(F.col("count") >= MIN_TEXTS)
-             .groupBy((F.col("bucket") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("flags")))
-    return (lines.withColumn("word", (F.col("bucket") / 64).cast("int")).join(F.broadcast(flags), "word")
-            .where(F.col("flags").bitwiseAND(bit) != 0)
-            .select("text_h1", "text_h2", "at", "leaf", "line"))
+    """Every line with its text key, position, leaf, and the hashes of its fields. All numbers count as equal; the texts of lines are not carried along."""
+    split = docs.select(*text_key(F.col("text")), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    tokens = split.select("text_h1", "text_h2", "at", F.split(
+        F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " ").alias("tokens"))
+    return tokens.select(
+        "text_h1", "text_h2", "at",
+        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
+        F.expr(f"""transform(sequence(0, least(size(tokens), {FIELDS}) - 1), i -> hash(slice(tokens,
+            i * size(tokens) div least(size(tokens), {FIELDS}) + 1,
+            (i + 1) * size(tokens) div least(size(tokens), {FIELDS})
+            - i * size(tokens) div least(size(tokens), {FIELDS}))))""").cast("array<int>").alias("fields"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -58,23 +40,25 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     the text), `template`, for all texts that have a line of the template but one.
 
     A template recurs if lines of at least MIN_TEXTS different texts have it and at least
-    MIN_CONSTANT of its tokens are constant. One text, the one with the smallest key,
+    MIN_CONSTANT of its fields are constant. One text, the one with the smallest key,
     keeps its lines, so nothing vanishes from the corpus as a whole.
     """
-    found = checkpoint(_shared_leaves(_lines(docs.where(F.col("text").isNotNull()))).distinct())
+    found = checkpoint(_lines(docs.where(F.col("text").isNotNull())).distinct())
+    # Only after the checkpoint, else every line would be split again for this filter.
+    found = found.where(F.size("fields") >= MIN_TOKENS)
     # One row for each different line, however many texts have it.
-    line = found.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
-    token = line.select("leaf", F.xxhash64("leaf", "line").alias("id"), "n",
-                        F.posexplode(F.split(masked(F.col("line")), " +")).alias("place", "token"))
-    token = token.withColumn("field", F.xxhash64("leaf", "place", "token")).select("leaf", "id", "n", "field")
-    constant = token.groupBy("field").agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_TEXTS)
-    template = (token.join(constant, "field", "left").groupBy("leaf", "id").agg(
-        F.expr("bit_xor(if(seen is null, 0L, field))").alias("fields"),
+    line = found.groupBy("leaf", "fields").agg(F.count(F.lit(1)).alias("n"))
+    shared = line.groupBy("leaf").agg(F.sum("n").alias("lines")).where(F.col("lines") >= MIN_TEXTS)
+    field = (line.join(shared.select("leaf"), "leaf")
+             .select("leaf", F.xxhash64("leaf", "fields").alias("id"), "n", F.posexplode("fields").alias("place", "value"))
+             .select("leaf", "id", "n", F.xxhash64("leaf", "place", "value").alias("field")))
+    constant = field.groupBy("field").agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_TEXTS)
+    template = checkpoint(field.join(constant, "field", "left").groupBy("leaf", "id").agg(
+        F.expr("bit_xor(if(seen is null, 0L, field))").alias("constant"),
         (F.count("seen") / F.count(F.lit(1))).alias("share"))
         .where(F.col("share") >= MIN_CONSTANT)
-        .select("id", F.xxhash64("leaf", "fields").alias("template")))
-    template = checkpoint(template)
-    own = found.select("text_h1", "text_h2", "at", F.xxhash64("leaf", "line").alias("id")).join(template, "id")
+        .select("id", F.xxhash64("leaf", "constant").alias("template")))
+    own = found.select("text_h1", "text_h2", "at", F.xxhash64("leaf", "fields").alias("id")).join(template, "id")
     texts = own.select("template", "text_h1", "text_h2").distinct()
     recurring = checkpoint(texts.groupBy("template").agg(
         F.count(F.lit(1)).alias("texts"), F.min(F.struct("text_h1", "text_h2")).alias("keeper"))
@@ -96,10 +80,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     rest = rows.columns
     h1, h2 = text_key(F.col("text"))
     joined = rows.select(F.struct(*rest).alias("row"), h1, h2).join(drops, ["text_h1", "text_h2"], "left")
-    lines = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    # The lambda over a single array splits each text once.
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.transform(
+        F.array(F.split("row.text", "\n")), lambda lines: F.array_join(F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: F.get(lines, i)), "\n"))[0])
     return joined.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in rest],
                          F.coalesce(F.size("dropped"), F.lit(0)).alias("lines_dropped"))
 
