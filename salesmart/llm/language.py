@@ -121,7 +121,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang",
           rows: int = TRAIN_ROWS) -> Model:
     """Learns from the rows of `labelled` that have a text and a label.
 
-    About `rows` rows of each language, chosen by a hash of their text, fit the weights;
+    About `rows` rows of each language, drawn at random, fit the weights;
     a fifth of them is kept aside for the temperature. Each of TRAINERS tasks trains on
     its share and the weights are averaged. Without any row the model knows no language
     and answers `und`.
@@ -135,9 +135,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang",
         return Model([], idf, np.zeros((FEATURES, 0)))
     number = {name: i for i, name in enumerate(languages)}
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, rows / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = checkpoint(known.where(draw < share[F.col("label")])
-                        .withColumn("part", F.pmod(F.hash("text", F.lit("part")), F.lit(5 * TRAINERS))))
+    # Rows are drawn one by one, so that many copies of a text cannot all be drawn.
+    sample = checkpoint(known.where(F.rand(5) < share[F.col("label")])
+                        .withColumn("part", F.floor(F.rand(6) * 5 * TRAINERS)))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         w = _ftrl(group["text"], group["label"].map(number).to_numpy(), len(number), idf)
