@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     base = spark.conf.get("salesmart.warehouse.dir", None) or spark.conf.get(
         "spark.sql.warehouse.dir")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{base.rstrip('/')}/salesmart/{name}-{tag}"
 
@@ -32,18 +35,26 @@ def run_path(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{warehouse_root(spark, data_dir)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as Parquet and return the written table read back.
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a new version of the table at `path` and return it read back.
 
-    Reading back cuts the lineage: later steps start from durable files rather than
-    recomputing the plan, which also survives the loss of executors.
+    Each version has its own folder, so results that read an earlier one stay readable;
+    `latest` finds the newest. Old versions are left to whoever knows that no reader
+    needs them any more. Reading back cuts the lineage: later steps start from durable
+    files, which also survives the loss of executors.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = f"{path.rstrip('/')}/version={time.time_ns()}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a table written by `write_parquet`, null if there is none."""
+    versions = read_if_exists(spark, path)
+    if versions is None:
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

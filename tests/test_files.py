@@ -73,3 +73,28 @@ def test_folder_stream_equals_batch_across_restart(spark):
     rows = spark.read.parquet(f"{root}/tables/Sales").drop("batch").collect()
     assert sorted((tuple(r) for r in rows), key=repr) == sorted(
         [("1", "one"), ("3", "three"), ("4", None)], key=repr)
+
+
+def test_equally_named_folders_and_wider_files(spark):
+    # Made-up landing drops: a space in a name, a later file with a column more.
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folders = [os.path.join(base, x, "my drop") for x in "abc"]
+    texts = ["k;v\n1;one\n", "k;v\n2;two\n2;two;x\n", "k;v;w\n3;three;new\n"]
+    for folder, text in zip(folders, texts, strict=True):
+        os.makedirs(folder)
+        write(os.path.join(folder, "A.csv"), text)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    found = {r["path"]: r for r in ingest.ingest_folders(spark, folders, root, sep=";").collect()}
+    assert {p: (r["loaded"], r["rejected"], r["error"] is None) for p, r in found.items()} == {
+        "a/my drop/A.csv": (1, 0, True), "b/my drop/A.csv": (1, 1, True), "c/my drop/A.csv": (0, 0, False)}
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/tables/A").collect())) == [("1", "one"), ("2", "two")]
+
+
+def test_written_versions_stay_readable(spark):
+    from salesmart import store
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    first = store.write_parquet(spark.range(3), path)
+    store.write_parquet(spark.range(5), path)
+    assert first.count() == 3 and store.latest(spark, path).count() == 5
+    assert store.latest(spark, path + "-none") is None

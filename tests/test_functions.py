@@ -158,3 +158,13 @@ def test_keyed_update_writes_nulls_and_skips_null_keys(spark):
     source = spark.createDataFrame([("A", None), (None, 9.0)], "k string, x double")
     got = {r["id"]: r["x"] for r in keyed_update(target, source, ["k"], {"x": "x"}).collect()}
     assert got == {"r1": None, "r2": 2.0, "r3": 3.0}
+
+
+def test_very_long_quoted_fields(spark):
+    from salesmart.functions.delimited import split_fields
+
+    # Made up: fields far longer than usual, one of them full of doubled quotes.
+    long, quotes = "x\ty" * 70_000, '""' * 20_000
+    row = spark.createDataFrame([(f'a\t"{long}"\t"{quotes}"\tb',)], "line string")
+    got = row.select(split_fields(row["line"]).alias("f")).first()["f"]
+    assert got == ["a", long, '"' * 20_000, "b"]
