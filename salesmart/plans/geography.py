@@ -11,6 +11,7 @@ from salesmart.functions.geo import multipolygon_wkt, point_wkt
 from salesmart.operators import geo
 from salesmart.operators.geocode import PLACE, best_by_exact_place, geocode_places
 from salesmart.operators.joins import keyed_update
+from salesmart.operators.nearest import nearest
 from salesmart.sources.tables import read_table
 
 
@@ -150,3 +151,21 @@ def keyed_update_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("country").alias("CountryRegion"), "lat", "lon")
     return keyed_update(_t(spark, data_dir, "resellers"), src, PLACE,
                         {"Latitude": "lat", "Longitude": "lon"})
+
+
+def reseller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gazetteer place with its nearest reseller and the distance to it.
+
+    Resellers without coordinates of their own stand at their place's best gazetteer entry.
+    """
+    gazetteer = _t(spark, data_dir, "gazetteer")
+    resellers = _t(spark, data_dir, "resellers").select("ResellerKey", "Latitude", "Longitude", *PLACE)
+    own = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
+    places = geocode_places(resellers.where(~own).select(*PLACE).distinct(), gazetteer).where("place_id IS NOT NULL")
+    located = resellers.where(~own).drop("Latitude", "Longitude").join(places, PLACE)
+    columns = [F.col("ResellerKey").alias("key"), F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon")]
+    points = store.write_parquet(resellers.where(own).select(columns).unionByName(located.select(columns)),
+                                 store.run_path(spark, data_dir, "reseller_positions"))
+    found = nearest(gazetteer.select(F.col("place_id").alias("id"), "lat", "lon"), points)
+    return gazetteer.join(found.withColumnRenamed("id", "place_id"), "place_id", "left").select(
+        "place_id", "city", "state", "country", F.col("key").alias("ResellerKey"), "distance_km")
