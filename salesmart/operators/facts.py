@@ -12,7 +12,6 @@ from salesmart.functions.text import (
     parse_verbose_date,
     sales_order_key,
 )
-from salesmart.operators.joins import small_side
 
 LINE_COLUMNS = [
     "SalesOrderNumber", "OrderDate", "ProductKey", "ResellerKey", "EmployeeKey",
@@ -85,8 +84,7 @@ def sales_orders(typed: DataFrame) -> DataFrame:
 def orders_with_salesperson(orders: DataFrame, salespeople: DataFrame) -> DataFrame:
     """Inner join of each order's integer EmployeeKey to the salesperson key read as
     an integer; orders with a null or unknown key drop out."""
-    people = small_side(salespeople.select(
-        integer_text("EmployeeKey").alias("__emp"), "EmployeeID"))
+    people = salespeople.select(integer_text("EmployeeKey").alias("__emp"), "EmployeeID")
     return (orders.join(people, orders.EmployeeKey == people["__emp"], "inner")
             .select("SalesOrderNumber", "OrderDate", "EmployeeKey", "EmployeeID",
                     "TotalSales", "TotalCost"))
@@ -147,9 +145,6 @@ def target_attainment(targets: DataFrame, monthly: DataFrame) -> DataFrame:
         F.col("EmployeeID").alias("__id"), F.col("TargetMonth").alias("__month"),
         F.col("TotalSales").alias("__sales"), F.col("TotalMargin").alias("__margin"),
         F.lit(True).alias("__matched"))
-    # Monthly totals are one row per salesperson and month, so they are broadcast and
-    # the target rows, however repeated, stream through without a shuffle.
-    m = small_side(m)
     j = t.join(m, (t.EmployeeID == m["__id"]) & (t.TargetMonth == m["__month"]), "left")
     sales = F.coalesce(F.col("__sales"), F.lit(0).cast("decimal(29,4)"))
     return j.select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.geo import normalize_postal_code, ring_of, tag
 from salesmart.operators import polygon_union
 from salesmart.operators.geocode import PLACE
-from salesmart.operators.joins import small_side
 from salesmart.store import checkpoint_dir
 
 BAND = 0.25  # degrees of latitude per band
@@ -95,12 +94,12 @@ def points_in_areas(points: DataFrame, segments: DataFrame, id_cols: list[str],
     Two equi-joins keep the work local. Points first meet the areas whose bounding
     box covers their grid cell (`area_boxes`); then each (point, area) meets only
     that area's segments in the point's latitude band (`banded_segments`). Area
-    outlines do not grow with the number of points, so both lookups are broadcast
-    after a size check, and a band crowded with points is never one task's work.
+    outlines do not grow with the number of points, so Spark can broadcast both lookups;
+    otherwise it splits a band crowded with points among tasks.
     `boxes` and `banded` may be passed in when already built.
     """
-    boxes = small_side(area_boxes(segments) if boxes is None else boxes)
-    banded = small_side(banded_segments(segments) if banded is None else banded)
+    boxes = area_boxes(segments) if boxes is None else boxes
+    banded = banded_segments(segments) if banded is None else banded
     pts = points.withColumns({"cy": _cell(F.col("y")), "cx": _cell(F.col("x"))})
     cand = pts.join(boxes, ["cy", "cx"]).where(
         (F.col("x") >= F.col("xmin")) & (F.col("x") <= F.col("xmax"))

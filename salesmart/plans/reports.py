@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import clean_currency, integer_text, parse_verbose_date
 from salesmart.operators import dimensions as dims
 from salesmart.operators.geocode import PLACE, geocode_places
-from salesmart.operators.joins import small_side
 from salesmart.sources.tables import read_table
 
 
@@ -42,16 +41,14 @@ def _final(df: DataFrame, keys: list[str]) -> DataFrame:
 def sales_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, quantity, sales and margin per product category and subcategory."""
     per_product = _partial(read_table(spark, data_dir, "order_lines"), ["ProductKey"])
-    products = small_side(read_table(spark, data_dir, "products")
-                          .select("ProductKey", "Category", "Subcategory"))
+    products = read_table(spark, data_dir, "products").select("ProductKey", "Category", "Subcategory")
     return _final(per_product.join(products, "ProductKey"), ["Category", "Subcategory"])
 
 
 def sales_by_cost_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, quantity, sales and margin per product cost band."""
     per_product = _partial(read_table(spark, data_dir, "order_lines"), ["ProductKey"])
-    products = small_side(dims.with_cost_band(read_table(spark, data_dir, "products"))
-                          .select("ProductKey", "costbreakid"))
+    products = dims.with_cost_band(read_table(spark, data_dir, "products")).select("ProductKey", "costbreakid")
     banded = _final(per_product.join(products, "ProductKey"), ["costbreakid"])
     names = F.broadcast(dims.cost_breaks(spark).select("costbreakid", "costbreak"))
     return banded.join(names, "costbreakid", "left").select(
@@ -64,7 +61,7 @@ def sales_by_month_territory(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", F.trunc(parse_verbose_date("OrderDate"), "month")).where(
         F.col("month").isNotNull() & F.col("SalesTerritoryKey").isNotNull())
     per_key = _partial(lines, ["month", "SalesTerritoryKey"])
-    territories = small_side(read_table(spark, data_dir, "territories"))
+    territories = read_table(spark, data_dir, "territories")
     return per_key.join(territories, "SalesTerritoryKey").select(
         "month", "SalesTerritoryKey", "Region", "Country", "Group",
         F.col("lines").cast("bigint").alias("lines"),
@@ -80,8 +77,7 @@ def sales_outside_assigned_territory(spark: SparkSession, data_dir: str) -> Data
                  .where(F.col("EmployeeKey").isNotNull()
                         & F.col("SalesTerritoryKey").isNotNull())
                  .groupBy(*keys, "SalesOrderNumber").agg(F.count(F.lit(1)).alias("n")))
-    assigned = small_side(read_table(spark, data_dir, "salesperson_territories")
-                          .select(*keys).distinct())
+    assigned = read_table(spark, data_dir, "salesperson_territories").select(*keys).distinct()
     return (per_order.join(assigned, keys, "left_anti")
             .groupBy(*keys).agg(F.sum("n").alias("lines"),
                                 F.count(F.lit(1)).alias("orders")))
@@ -172,6 +168,5 @@ def salesperson_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.sum("sales").over(Window.partitionBy("EmployeeKey"))
     shares = per_pair.withColumn(
         "share", F.when(total != 0, (F.col("sales") / total).cast("double")))
-    assigned = small_side(read_table(spark, data_dir, "salesperson_territories")
-                          .select(*keys).distinct())
+    assigned = read_table(spark, data_dir, "salesperson_territories").select(*keys).distinct()
     return shares.join(assigned, keys, "left_semi").select(*keys, "lines", "sales", "share")

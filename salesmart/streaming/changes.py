@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import sales_order_key
 from salesmart.operators.changes import apply_changes, distinct_changes
 from salesmart.operators.facts import LINE_COLUMNS
-from salesmart.operators.joins import small_side
 from salesmart.store import read_if_exists
 
 LOG_SCHEMA = ("change_id bigint, change_ts timestamp, op string, OldSalesOrderKey string, "
@@ -35,10 +34,9 @@ def named_keys(log: DataFrame) -> DataFrame:
 
 
 def _split(base: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    k = small_side(keys)
     keyed = base.select(*LINE_COLUMNS).withColumn("__key", sales_order_key())
-    untouched = keyed.join(k, "__key", "left_anti").drop("__key")
-    touched = keyed.join(k, "__key", "left_semi").drop("__key")
+    untouched = keyed.join(keys, "__key", "left_anti").drop("__key")
+    touched = keyed.join(keys, "__key", "left_semi").drop("__key")
     return untouched, touched
 
 
