@@ -19,16 +19,26 @@ from salesmart.store import checkpoint_dir
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """`text`, and the other columns as `row`, so that no operator replaces one of them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col("text" if c == "text" else f"row.{c}") for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those that resemble no language."""
-    found = language.predict(docs, language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    found = language.predict(_packed(docs), language.train(docs))
+    return _unpacked(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)),
+                     docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines that recur across documents; `n_chars` follows the text."""
-    return (lines.drop_recurring_lines(docs)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    return _unpacked(lines.drop_recurring_lines(_packed(docs)), docs.columns).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +47,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold benchmark items."""
-    found = contamination.contaminated(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold benchmark items. Texts are told apart by their digests, so
+    documents without an id, or with a repeated one, are judged by their own text."""
+    digest = F.sha2("text", 256)
+    found = contamination.contaminated(docs.select(digest.alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    gone = found.select("doc_id").distinct()
+    return docs.join(gone, F.sha2(docs["text"], 256) == gone["doc_id"], "left_anti")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
