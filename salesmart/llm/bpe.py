@@ -64,8 +64,7 @@ def encode(docs: DataFrame, ranks_path: str, column: str = "text", pattern: str
     with open(ranks_path, "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())
     rest = [c for c in docs.columns if c not in (column, "token_ids")]
-    row = docs.select(F.struct(*rest, F.lit(0).alias("__pad")).alias("row"),
-                      F.coalesce(column, F.lit("")).alias("piece"))
+    row = docs.select((F.struct(*rest) if rest else F.lit(0)).alias("row"), F.coalesce(column, F.lit("")).alias("piece"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value, pattern)

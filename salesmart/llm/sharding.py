@@ -76,25 +76,26 @@ def assign(rows: DataFrame, key: str, size: str, shards: int) -> DataFrame:
     time; null keys form a range of their own; an empty table stays empty. Input columns
     named `shard` or `slot` are replaced.
     """
-    rows = checkpoint(rows.drop("shard", "slot"))
+    rows = checkpoint(rows.drop("shard", "slot").select(
+        F.struct("*").alias("row"), F.col(key).alias("key"), F.col(size).alias("size")))
     wanted = shards * RANGES_PER_SHARD
-    bounds = whole_groups(splitters(rows, key, size, wanted))
+    bounds = whole_groups(splitters(rows, "key", "size", wanted))
     while True:
-        ranged = rows.withColumn("range", range_of(F.col(key), bounds))
+        ranged = rows.withColumn("range", range_of(F.col("key"), bounds))
         found = ranged.groupBy("range").agg(
-            F.sum(size).alias("size"), F.count(F.lit(1)).alias("rows"),
-            (F.min(key) < F.max(key)).alias("divisible")).collect()
+            F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"),
+            (F.min("key") < F.max("key")).alias("divisible")).collect()
         most = 2 * sum(r["size"] for r in found) / wanted
         over = [r["range"] for r in found if r["size"] > most and r["divisible"]]
-        finer = splitters(ranged.where(F.col("range").isin(over)), key, size, 4 * len(over), len(bounds))
+        finer = splitters(ranged.where(F.col("range").isin(over)), "key", "size", 4 * len(over), len(bounds))
         more = np.union1d(bounds, finer)
         if len(more) == len(bounds):
             break
         bounds = more
-    return _numbered(ranged, key, found, shards)
+    return _numbered(ranged, found, shards)
 
 
-def _numbered(ranged: DataFrame, key: str, found: list, shards: int) -> DataFrame:
+def _numbered(ranged: DataFrame, found: list, shards: int) -> DataFrame:
     """Deals the ranges to the shards, largest first to the emptiest, and numbers rows."""
     from pyspark.sql import Window
 
@@ -108,11 +109,10 @@ def _numbered(ranged: DataFrame, key: str, found: list, shards: int) -> DataFram
         heapq.heappush(heap, (filled + r["size"], shard))
     # One row per range: a few for each shard, so small enough to broadcast.
     places = ranged.sparkSession.createDataFrame(dealt, "range int, shard int, first long")
-    rest = [c for c in ranged.columns if c != "range"]
-    order = Window.partitionBy("range").orderBy(key, *[c for c in rest if c != key])
+    order = Window.partitionBy("range").orderBy("key", "row")
     return (ranged.withColumn("nth", F.row_number().over(order) - 1)
             .join(F.broadcast(places), "range")
-            .select(*rest, "shard", (F.col("first") + F.col("nth")).alias("slot")))
+            .select("row.*", "shard", (F.col("first") + F.col("nth")).alias("slot")))
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame:

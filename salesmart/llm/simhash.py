@@ -213,13 +213,12 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFra
     kept = best.select(F.col("kept.doc_id").alias("id"), F.col("kept.text_h1").alias("h1"), F.col("kept.text_h2").alias("h2"))
     kept = checkpoint(kept.join(copies, kept["id"].eqNullSafe(copies["doc_id"]) & (kept["h1"] == copies["text_h1"])
                                 & (kept["h2"] == copies["text_h2"])).select("id", "h1", "h2", "copies"))
-    h1, h2 = text_key(F.coalesce(docs["text"], F.lit("")))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]) & (h1 == kept["h1"]) & (h2 == kept["h2"]))
-    single = rows.where("copies = 1").select(*[docs[c] for c in docs.columns])
-    repeated = rows.where("copies > 1")
+    packed = docs.select(F.struct(*docs.columns).alias("row"), *text_key(F.coalesce("text", F.lit(""))))
+    rows = packed.join(kept, packed["row.doc_id"].eqNullSafe(kept["id"]) & (packed["text_h1"] == kept["h1"])
+                       & (packed["text_h2"] == kept["h2"]))
     first = Window.partitionBy("id", "h1", "h2").orderBy(F.lit(0))
-    return single.union(repeated.withColumn("nth", F.row_number().over(first)).where("nth = 1")
-                        .select(*[docs[c] for c in docs.columns]))
+    repeated = rows.where("copies > 1").withColumn("nth", F.row_number().over(first)).where("nth = 1")
+    return rows.where("copies = 1").select("row.*").union(repeated.select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Small documents made up for the tests, with odd rows among them."""
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, key string, part int"
+EXTRA = {name: f"own {name}" for name in ("id", "first", "range", "copies", "count", "score", "found", "lines_dropped")}
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, key string, part int" + "".join(f", {name} string" for name in EXTRA)
 
 
 def documents(spark, texts, start=0):
-    """One row per text; `row`, `key` and `part` are extra columns whose names operators
+    """One row per text; the columns from `row` on are extra ones, whose names operators
     might use themselves."""
-    rows = [(start + i, t, None, "s", len(t or ""), 7, "k", 3) for i, t in enumerate(texts)]
+    rows = [(start + i, t, None, "s", len(t or ""), 7, "k", 3, *EXTRA.values()) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
 
 

@@ -1,15 +1,25 @@
 import corpus_pipeline
-from tests.llm.common import ODD, documents
+from tests.llm.common import EXTRA, ODD, documents
 
 
 def test_every_stage_takes_odd_and_empty_documents(spark, sf):
-    columns = ["doc_id", "text", "lang", "source", "n_chars"]
     for texts in (ODD, []):
-        docs = documents(spark, texts).select(*columns)
+        docs = documents(spark, texts)
         for _, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs, sf)
-            assert out.count() <= docs.count()
-            assert out.columns == (columns if stage is not corpus_pipeline.tokens else ["doc_id", "lang", "source", "n_chars", "token_ids"])
+            rows = out.collect()
+            assert len(rows) <= len(texts)
+            assert all(r[name] == own for r in rows for name, own in EXTRA.items())
+            assert out.columns == (docs.columns if stage is not corpus_pipeline.tokens
+                                   else [c for c in docs.columns if c != "text"] + ["token_ids"])
+
+
+def test_contaminated_documents_go_whatever_their_id(spark, sf):
+    item = spark.read.parquet(f"{sf}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    docs = spark.createDataFrame([(None, item), (None, "a clean text"), (1, item), (1, "another clean text"), (2, None)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark(spark, docs, sf).collect()
+    assert sorted((r["text"] or "" for r in kept)) == ["", "a clean text", "another clean text"]
 
 
 def test_clean_documents_reach_the_end(spark, sf):

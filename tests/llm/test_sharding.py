@@ -3,6 +3,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from salesmart.llm import sharding
+from tests.llm.common import EXTRA, ODD, documents
 
 
 def _assigned(spark, rows, shards):
@@ -38,3 +39,9 @@ def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, None, "x"), (None, "", "x"), (2, "y" * 100_000, None)]
     assert sum(map(len, _assigned(spark, rows, 3).values())) == 4
     assert not _assigned(spark, [], 3)
+
+
+def test_other_columns_stay(spark):
+    docs = documents(spark, ODD).withColumn("at", F.xxhash64("text")).withColumn("bytes", F.lit(9).cast("long"))
+    found = sharding.assign(docs, "at", "bytes", 3).collect()
+    assert len(found) == len(ODD) and all(r[name] == own for r in found for name, own in EXTRA.items())
