@@ -1,25 +1,26 @@
 """Continuous application of the order-line change feed.
 
-Each micro-batch appends its changes to a change log, under a `batch=<id>` folder it
-replaces as a whole. Lines at keys that no update or delete names can never change,
+Each micro-batch appends its changes to a change log and replaces no earlier file. Lines at keys that no update or delete names can never change,
 so the base is never rewritten: a batch recomputes only the lines at named keys, plus
 inserted lines, from the base and the whole log, and writes them as a new version.
 The current Sales is the untouched base together with that version.
 
 The log is deduplicated by change_id and applied in (change_ts, change_id) order, so
 late and repeated deliveries give the same lines as one batch run over the finished
-feed, and a replayed micro-batch only rewrites what it wrote before.
+feed. A replayed micro-batch adds copies to the log, which count once, and a new version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import sales_order_key
 from salesmart.operators.changes import apply_changes, distinct_changes
 from salesmart.operators.facts import LINE_COLUMNS
-from salesmart.store import read_if_exists
+from salesmart.store import latest, write_parquet
 
 LOG_SCHEMA = ("change_id bigint, change_ts timestamp, op string, OldSalesOrderKey string, "
               + ", ".join(f"{c} string" for c in LINE_COLUMNS))
@@ -42,18 +43,15 @@ def _split(base: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def apply_batch(changes: DataFrame, batch_id: int, base: DataFrame, root: str) -> None:
     spark = changes.sparkSession
-    changes.select(*LOG_SCHEMA_COLUMNS).write.mode("overwrite").parquet(
-        f"{root}/log/batch={batch_id}")
+    changes.select(*LOG_SCHEMA_COLUMNS).write.mode("append").parquet(f"{root}/log/batch={batch_id}")
     log = spark.read.parquet(f"{root}/log").drop("batch")
     keys = named_keys(log)
-    keys.write.mode("overwrite").parquet(f"{root}/keys/v={batch_id}")
-    keys = spark.read.parquet(f"{root}/keys/v={batch_id}")
+    made = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+    keys.write.parquet(f"{root}/keys/{made}")
+    keys = spark.read.parquet(f"{root}/keys/{made}")
     _, touched = _split(base, keys)
-    apply_changes(touched, log).write.mode("overwrite").parquet(
-        f"{root}/touched/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite") \
-        .parquet(f"{root}/current")
-
+    apply_changes(touched, log).write.parquet(f"{root}/touched/{made}")
+    write_parquet(spark.createDataFrame([(made,)], "made string"), f"{root}/current")
 
 
 def start_change_stream(spark: SparkSession, source_dir: str, schema, base: DataFrame,
@@ -69,11 +67,11 @@ def start_change_stream(spark: SparkSession, source_dir: str, schema, base: Data
 
 def current_sales(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
     """The Sales lines as of the latest completed micro-batch, with SalesOrderKey."""
-    current = read_if_exists(spark, f"{root}/current")
+    current = latest(spark, f"{root}/current")
     if current is None:
         return base.select(*LINE_COLUMNS).withColumn("SalesOrderKey", sales_order_key())
-    version = current.first()["version"]
-    keys = spark.read.parquet(f"{root}/keys/v={version}")
+    made = current.first()["made"]
+    keys = spark.read.parquet(f"{root}/keys/{made}")
     untouched, _ = _split(base, keys)
     kept = untouched.withColumn("SalesOrderKey", sales_order_key())
-    return kept.unionByName(spark.read.parquet(f"{root}/touched/v={version}"))
+    return kept.unionByName(spark.read.parquet(f"{root}/touched/{made}"))
