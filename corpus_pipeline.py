@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe, contamination, language, lines, simhash
-from salesmart.llm.text import read
+from salesmart.llm.text import read, stored_row
 from salesmart.store import checkpoint_dir
 
 MIN_LANGUAGE_SCORE = 0.3
@@ -37,7 +37,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines that recur across documents; `n_chars` follows the text."""
-    return _unpacked(lines.drop_recurring_lines(_packed(docs)), docs.columns).withColumn(
+    row_id = stored_row() if docs.inputFiles() else None
+    return _unpacked(lines.drop_recurring_lines(_packed(docs), row_id), docs.columns).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -50,6 +50,12 @@ def text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("text_h1"), F.hash(text).alias("text_h2")]
 
 
+def stored_row() -> Column:
+    """A number (long) for each row of a table read from files, the same at every reading.
+    Only for a frame whose rows are each a row of the files."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs of about `limit` bytes of text; a longer text comes alone."""
