@@ -15,24 +15,29 @@ from salesmart.llm.text import checkpoint, read, stored_row, text_key
 
 LEADING_TOKENS = 4
 MIN_DOCUMENTS = 3
+# Shorter lines of fewer tokens recur by chance and are left alone. Scripts without spaces
+# have few tokens but say more in a character, so their characters count up to twice.
 MIN_TOKENS = 3
+MIN_LENGTH = 8
 MIN_CONSTANT = 0.8
 # A line is compared in this many fields at most: its tokens, or runs of them if it is long.
 FIELDS = 10
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its `row_id`, text key, position, leaf, and the hashes of its fields. All numbers count as equal; the texts of lines are not carried along."""
+    """Every line with its `row_id`, text key, position, leaf, and the hashes of its fields, which are none for a line too short to compare. All numbers count as equal; the texts of lines are not carried along."""
     split = docs.select("row_id", *text_key(F.col("text")), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    tokens = split.select("row_id", "text_h1", "text_h2", "at", F.split(
-        F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " ").alias("tokens"))
+    plain = split.select("row_id", "text_h1", "text_h2", "at",
+                         F.regexp_replace(F.trim("line"), "[0-9]+", "0").alias("line"))
+    tokens = plain.select("row_id", "text_h1", "text_h2", "at", F.split("line", " ").alias("tokens"),
+                          ((F.length("line") + F.octet_length("line")) / 2 >= MIN_LENGTH).alias("long"))
     return tokens.select(
         "row_id", "text_h1", "text_h2", "at",
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        F.expr(f"""transform(sequence(0, least(size(tokens), {FIELDS}) - 1), i -> hash(slice(tokens,
+        F.expr(f"""if(long or size(tokens) >= {MIN_TOKENS}, transform(sequence(0, least(size(tokens), {FIELDS}) - 1), i -> hash(slice(tokens,
             i * size(tokens) div least(size(tokens), {FIELDS}) + 1,
             (i + 1) * size(tokens) div least(size(tokens), {FIELDS})
-            - i * size(tokens) div least(size(tokens), {FIELDS}))))""").cast("array<int>").alias("fields"))
+            - i * size(tokens) div least(size(tokens), {FIELDS})))), array())""").cast("array<int>").alias("fields"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     found = checkpoint(_lines(docs.where(F.col("text").isNotNull())).groupBy(*place).agg(
         F.count(F.lit(1)).alias("copies"), F.min("row_id").alias("first")))
     # Only after the checkpoint, else every line would be split again for this filter.
-    found = found.where(F.size("fields") >= MIN_TOKENS)
+    found = found.where(F.size("fields") > 0)
     # One row for each different line, however many documents have it.
     line = found.groupBy("leaf", "fields").agg(F.sum("copies").alias("n"))
     shared = line.groupBy("leaf").agg(F.sum("n").alias("lines")).where(F.col("lines") >= MIN_DOCUMENTS)
