@@ -8,7 +8,7 @@ network), so equal values get equal pseudonyms in all documents and no two value
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
 from math import isqrt
@@ -84,6 +84,20 @@ def _card(m: re.Match, key: bytes) -> str | None:
     return _refill(m[0], body + str(luhn(body)))
 
 
+def _card_runs(text: str) -> Iterator[re.Match]:
+    """Runs of digits that may be card numbers, the longest first at each place. Other numbers
+    may stand before or after a card, so parts of a run between separators follow it. A part
+    that does not start the run starts with the digits of an issuer; years do not."""
+    at = 0
+    while run := CARD.search(text, at):
+        yield run
+        for cut in reversed([m.start() for m in re.finditer("[ -]", run[0])]):
+            if part := CARD.fullmatch(text, run.start(), run.start() + cut):
+                yield part
+        inner = ISSUER.search(text, run.start(), run.end())
+        at = inner.end() if inner else run.end()
+
+
 def _phone(m: re.Match, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", m["number"])
     if not 7 <= len(digits) <= 13:
@@ -165,8 +179,10 @@ def _secret(m: re.Match, key: bytes) -> str:
     return m[1] + permute_text(m[2], key, "secret", alphabets)
 
 
-# Kind, a character that every match has, its pattern, its check and replacement.
-KINDS: list[tuple[str, str, re.Pattern, Callable]] = [
+CARD = re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])")
+ISSUER = re.compile(r" (?=[3-6]|2[2-7])")
+# Kind, a character that every match has, its pattern or what finds it, its check and replacement.
+KINDS: list[tuple[str, str, re.Pattern | Callable[[str], Iterable[re.Match]], Callable]] = [
     ("email", "@", re.compile(r"(?<![\w.+-])([\w.+-]+)@([\w-]+(?:\.[\w-]+)+)"), _email),
     ("secret", "", re.compile(r"""(?i)\b((?:token|secret|password|api_?key)\s*[=:]\s*["'])([\w/+=-]{16,})"""), _secret),
     ("bank", "", re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _bank),
@@ -177,7 +193,7 @@ KINDS: list[tuple[str, str, re.Pattern, Callable]] = [
     ("social", "-", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"), _social),
     ("phone", "", re.compile(r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)(?P<number>\(?\d(?:[ ().-]{0,2}\d){6,12})(?!\d)"), _phone),
     ("phone", "", re.compile(r"(?<![\w+)-])(?P<country>)(?P<number>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?![\d-])"), _phone),
-    ("card", "", re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"), _card),
+    ("card", "", _card_runs, _card),
 ]
 DIGIT = re.compile(r"\d")
 
@@ -189,7 +205,7 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]
     found: list[tuple[int, int, str, str]] = []
     for kind, sign, pattern, replace in KINDS:
         if sign in text:
-            for m in pattern.finditer(text):
+            for m in pattern.finditer(text) if isinstance(pattern, re.Pattern) else pattern(text):
                 if not any(a < m.end() and m.start() < b for a, b, _, _ in found):
                     new = replace(m, key)
                     if new is not None:

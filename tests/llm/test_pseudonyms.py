@@ -43,6 +43,16 @@ def test_one_value_in_two_formats_stays_linked():
     assert a == b
 
 
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "4111-1111-1111-1111", "5500005555555559"])
+@pytest.mark.parametrize("around", ["{} 123", "{} 12/26", "{} 12 26 123", "{}-123", "123 {}", "1234 {} 1234", "{0} 1 {0}"])
+def test_cards_next_to_other_numbers(card, around):
+    # Made-up security codes, expiry dates and order numbers.
+    text, spans = p.pseudonymise(around.format(card), KEY)
+    new = p.pseudonymise(card, KEY)[0]
+    assert text == around.format(new) and new != card
+    assert {text[a:b] for _, a, b in spans} == {new}
+
+
 def test_other_numbers_stay():
     # Made up: a wrong check digit, an impossible date, versions, amounts, an order number.
     text = "4111111111111112, 1987-02-30, version 4.0, 1.2.3, 300.1.1.1, $1,234.56, SO43659, 2025"
