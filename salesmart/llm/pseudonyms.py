@@ -196,15 +196,15 @@ KINDS: list[tuple[str, str, re.Pattern | Callable[[str], Iterable[re.Match]], Ca
     ("card", "", _card_runs, _card),
 ]
 DIGIT = re.compile(r"\d")
+WITHOUT_DIGITS = ("email", "secret")
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and their (kind, start, end) in it, in order."""
-    if not DIGIT.search(text) and "@" not in text:
-        return text, []
+    digits = DIGIT.search(text)
     found: list[tuple[int, int, str, str]] = []
     for kind, sign, pattern, replace in KINDS:
-        if sign in text:
+        if sign in text and (digits or kind in WITHOUT_DIGITS):
             for m in pattern.finditer(text) if isinstance(pattern, re.Pattern) else pattern(text):
                 if not any(a < m.end() and m.start() < b for a, b, _, _ in found):
                     new = replace(m, key)

@@ -53,6 +53,12 @@ def test_cards_next_to_other_numbers(card, around):
     assert {text[a:b] for _, a, b in spans} == {new}
 
 
+def test_secrets_of_letters_only():
+    # A made-up password in a text without digits.
+    text, spans = p.pseudonymise('password = "correcthorsebatterystaple"', KEY)
+    assert "correcthorse" not in text and [s[0] for s in spans] == ["secret"]
+
+
 def test_other_numbers_stay():
     # Made up: a wrong check digit, an impossible date, versions, amounts, an order number.
     text = "4111111111111112, 1987-02-30, version 4.0, 1.2.3, 300.1.1.1, $1,234.56, SO43659, 2025"
