@@ -29,8 +29,12 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that resemble no language."""
-    found = language.predict(_packed(docs), language.train(docs))
+    """Drops documents without letters and those that resemble no language. If no document
+    has a label, no language is known, and every document with a letter stays."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(_packed(docs), model)
     return _unpacked(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)),
                      docs.columns)
 

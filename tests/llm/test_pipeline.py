@@ -14,6 +14,13 @@ def test_every_stage_takes_odd_and_empty_documents(spark, sf):
                                    else [c for c in docs.columns if c != "text"] + ["token_ids"])
 
 
+def test_documents_stay_if_none_has_a_language_label(spark, sf):
+    docs = documents(spark, ["a text of words", "Ünïcödé", "你好", "123 ...", "", None])
+    assert docs.where("lang is not null").count() == 0
+    kept = corpus_pipeline.known_language(spark, docs, sf).collect()
+    assert [r["text"] for r in kept] == ["a text of words", "Ünïcödé", "你好"]
+
+
 def test_contaminated_documents_go_whatever_their_id(spark, sf):
     item = spark.read.parquet(f"{sf}/benchmark.parquet").where("length(text) > 100").first()["text"]
     docs = spark.createDataFrame([(None, item), (None, "a clean text"), (1, item), (1, "another clean text"), (2, None)],
