@@ -7,14 +7,13 @@ joined otherwise. Only words with such a pair are merged step by step.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,8 @@ from pyspark.sql import types as T
 
 from salesmart.llm.text import read, slices
 
-# Stands for the end of a word; words hold no white space.
-END = "\n"
+# Byte n of a word is character n, or character n + END if it is the last one.
+END = 256
 NEVER = np.iinfo(np.int64).max
 # Runs of characters whose tokens a worker remembers, and the longest of them.
 REMEMBERED, REMEMBERED_CHARS = 400_000, 40
@@ -39,6 +38,7 @@ class Vocabulary:
     suffix for the end of a word and without a decoder."""
 
     def __init__(self, contents: bytes):
+        import ahocorasick
         import regex
         from tokenizers import Tokenizer
 
@@ -52,15 +52,23 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_text = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
 
-        # The file writes each byte as a visible character; here byte n is character n.
+        # The file writes each byte as a visible character.
         plain = {shown: chr(byte) for byte, shown in enumerate(byte_characters())}
 
         def own(token: str) -> str:
             end = token.endswith(suffix)
-            return "".join(plain[c] for c in (token[:-len(suffix)] if end else token)) + END * end
-
-        self.ids = {own(token): i for token, i in model["vocab"].items()}
-        self.longest = max(map(len, self.ids))
+            text = "".join(plain[c] for c in (token[:-len(suffix)] if end else token))
+            return text[:-1] + chr(ord(text[-1]) + END) if end else text
+
+        self.tokens, self.single = ahocorasick.Automaton(), np.full(2 * END, -1)
+        for token, i in model["vocab"].items():
+            text = own(token)
+            self.tokens.add_word(text, i)
+            if len(text) == 1:
+                self.single[ord(text)] = i
+        self.tokens.make_automaton()
+        if (self.single < 0).any():
+            raise ValueError("the vocabulary must hold every byte, within words and at their end")
         self.strings = [""] * (1 + max(*model["vocab"].values(), *self.special.values()))
         for token, i in chain(model["vocab"].items(), self.special.items()):
             self.strings[i] = token
@@ -68,17 +76,16 @@ class Vocabulary:
         n = len(self.strings)
         self.left, self.right, self.rank = (np.full(n, -1) for _ in range(3))
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        whole = [model["vocab"][a + b] for a, b in pairs]
+        self.whole = whole = np.array([model["vocab"][a + b] for a, b in pairs])
         self.left[whole] = [model["vocab"][a] for a, _ in pairs]
         self.right[whole] = [model["vocab"][b] for _, b in pairs]
         self.rank[whole] = np.arange(len(pairs))
-        if (len(set(whole)) < len(whole) or (self.rank[self.left[whole]] >= self.rank[whole]).any()
+        if (len(np.unique(whole)) < len(whole) or (self.rank[self.left[whole]] >= self.rank[whole]).any()
                 or (self.rank[self.right[whole]] >= self.rank[whole]).any()):
             raise ValueError("each merge must make a new token from earlier ones")
         keys = self.left[whole] * n + self.right[whole]
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
-        self.merged = dict(zip(keys.tolist(), whole, strict=True))
         self.known: dict[str, list[int]] = {}
         self.plain_characters: set[str] = set()
 
@@ -98,16 +105,10 @@ class Vocabulary:
         text = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
         return [w.encode().decode("latin-1") for w in self.words.findall(text)]
 
-    def propose(self, word: str) -> list[int]:
-        """The longest tokens from left to right. The last one holds the end of the word."""
-        text, at, found = word + END, 0, []
-        while at < len(text):
-            stop = min(len(text), at + self.longest)
-            while (token := self.ids.get(text[at:stop])) is None or stop == len(text) - 1:
-                stop -= 1
-            found.append(token)
-            at = stop
-        return found
+    def propose(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The longest tokens of `text` from left to right, and where each ends."""
+        found = np.fromiter(chain.from_iterable(self.tokens.iter_long(text)), np.int64).reshape(-1, 2)
+        return found[:, 1], found[:, 0]
 
     def pair_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """When merging joins `a` and `b`, or NEVER."""
@@ -136,42 +137,62 @@ class Vocabulary:
             at = at[go]
         return fine
 
-    def merge(self, word: str) -> list[int]:
-        """The tokens of a word by merging, always the earliest pair and then the leftmost."""
-        n = len(self.strings)
-        tokens = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + END]]
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        queue = []
-
-        def offer(i: int) -> None:
-            if 0 <= i and after[i] < len(tokens):
-                made = self.merged.get(tokens[i] * n + tokens[after[i]])
-                if made is not None:
-                    heapq.heappush(queue, (int(self.rank[made]), i, made, tokens[i], after[i]))
-
-        for i in range(len(tokens)):
-            offer(i)
-        while queue:
-            _, i, made, was, j = heapq.heappop(queue)
-            if tokens[i] != was or after[i] != j or self.merged.get(was * n + tokens[j]) != made:
-                continue
-            tokens[i], tokens[j], after[i] = made, -1, after[j]
-            if after[j] < len(tokens):
-                before[after[j]] = i
-            offer(before[i])
-            offer(i)
-        return [t for t in tokens if t >= 0]
+    def merge(self, text: str, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of `text` by merging, and the word of each, given that of each character.
+
+        Every round joins the earliest pair of each word, from left to right wherever it
+        stands. A later round never joins an earlier pair, so there are at most as many
+        rounds as merges in the vocabulary.
+        """
+        tokens = self.single[np.frombuffer(text.encode("utf-16-le"), np.uint16)]
+
+        def rank(at: np.ndarray) -> np.ndarray:
+            after = np.minimum(at + 1, len(tokens) - 1)
+            return np.where((word[at] == word[after]) & (after > at), self.pair_rank(tokens[at], tokens[after]), NEVER)
+
+        joined = rank(np.arange(len(tokens)))
+        done = []
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            earliest = np.repeat(np.minimum.reduceat(joined, starts), np.diff(starts, append=len(word)))
+            over = earliest == NEVER
+            if over.any():
+                done.append((tokens[over], word[over]))
+                tokens, word, joined, earliest = (x[~over] for x in (tokens, word, joined, earliest))
+            at = np.flatnonzero(joined == earliest)
+            # Pairs of one run of equal tokens overlap: every second one is joined.
+            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
+            tokens[at] = self.whole[joined[at]]
+            stay = np.ones(len(tokens), bool)
+            stay[at + 1] = False
+            tokens, word, joined = tokens[stay], word[stay], joined[stay]
+            at -= np.arange(len(at))
+            for changed in (at, at[at > 0] - 1):
+                joined[changed] = rank(changed)
+        tokens, word = (np.concatenate(x) for x in zip(*done, strict=True))
+        order = np.argsort(word, kind="stable")
+        return tokens[order], word[order]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The tokens of each word."""
-        found = [self.propose(w) for w in words]
-        flat = np.fromiter(chain.from_iterable(found), np.int64)
-        word = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        if not words:
+            return []
+        text = "".join([w[:-1] + chr(ord(w[-1]) + END) for w in words])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word_at = np.repeat(np.arange(len(words)), sizes)
+        tokens, ends = self.propose(text)
+        word = word_at[ends]
         inside = np.flatnonzero(word[1:] == word[:-1])
-        fine = self.compatible(flat[inside], flat[inside + 1])
-        for i in np.unique(word[inside[~fine]]).tolist():
-            found[i] = self.merge(words[i])
-        return found
+        fails = np.zeros(len(words), bool)
+        fails[word[inside[~self.compatible(tokens[inside], tokens[inside + 1])]]] = True
+        if fails.any():
+            merged, owner = self.merge("".join(compress(text, fails[word_at].tolist())), word_at[fails[word_at]])
+            tokens, word = (np.concatenate(x) for x in ((tokens[~fails[word]], merged), (word[~fails[word]], owner)))
+            order = np.argsort(word, kind="stable")
+            tokens, word = tokens[order], word[order]
+        ids, stops = tokens.tolist(), np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
     def learn(self, runs: Iterable[str]) -> None:
         """Adds the tokens of runs of visible characters to `known`."""

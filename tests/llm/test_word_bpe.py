@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,9 +44,15 @@ def test_random_words_equal_those_of_the_library(path, library):
     found = vocabulary.encode(words)
     expected = library.encode_batch(words, add_special_tokens=False)
     assert [f.tolist() for f in found] == [e.ids for e in expected]
-    # Some proposals hold and some do not, so both ways are tried.
-    proposed = [vocabulary.propose(w) == vocabulary.merge(w) for w in words if w.isascii() and w.isalpha()]
-    assert 0.1 < sum(proposed) / len(proposed) < 0.95
+    # Merging alone gives the same, whether a proposal holds or not.
+    plain = sorted({w for w in words if w.isascii() and w.isalpha()})
+    text = "".join(w[:-1] + chr(ord(w[-1]) + word_bpe.END) for w in plain)
+    word = np.repeat(np.arange(len(plain)), list(map(len, plain)))
+    merged, owner = vocabulary.merge(text, word)
+    proposed, ends = vocabulary.propose(text)
+    assert merged.tolist() == [i for ids in vocabulary.encode(plain) for i in ids]
+    agree = sum(proposed[word[ends] == i].tolist() == merged[owner == i].tolist() for i in range(len(plain)))
+    assert 0.1 < agree / len(plain) < 0.95
 
 
 def test_digests_of_documents(spark, sf, library, path):
