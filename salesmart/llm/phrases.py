@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,29 +112,46 @@ def _shards(docs: DataFrame) -> DataFrame:
     return checkpoint(found.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def _frequent_words(shards: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+def _frequent_words(shards: DataFrame, quotients: int, least: int) -> tuple[DataFrame, DataFrame]:
     """The frequent words of each language with an `id`, and the shards with these ids."""
-    held = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "n")).alias("at", "word"))
-    held = held.select("shard", "lang", "at", "word.words", "word.n").withColumnRenamed("words", "word")
-    total = held.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    # Numbered bucket by bucket, so that the ids are small without passing through one task.
-    buckets = 1 << QUOTIENT_BITS
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
-    words = checkpoint(total.withColumn("bucket", bucket).withColumn(
-        "id", (F.row_number().over(Window.partitionBy("bucket").orderBy("word", "lang")) - 1) * buckets + F.col("bucket")))
-    named = (held.join(words, ["lang", "word"]).groupBy("shard")
-             .agg(F.collect_list(F.struct("at", "id")).alias("named")))
+    def merged(held: pa.Table) -> pa.Table:
+        # All shards' counts of the words of one quotient. The first row has the frequent words,
+        # the others have their places in the list of each shard, and their ids.
+        name = pc.binary_join_element_wise(held["lang"], held["word"], " ").combine_chunks().dictionary_encode()
+        group = name.indices.to_numpy()
+        total = np.bincount(group, held["n"].to_numpy()).astype(np.int64)
+        often = np.flatnonzero(total >= least)
+        ids = np.full(len(total), -1)
+        ids[often] = np.arange(len(often)) * quotients + held["quotient"][0].as_py()
+        rows = [(None, name.dictionary.take(pa.array(often)).to_pylist(), total[often], ids[often])]
+        known = np.flatnonzero(ids[group] >= 0)
+        known = known[np.argsort(held["shard"].to_numpy()[known], kind="stable")]
+        shard, cuts = np.unique(held["shard"].to_numpy()[known], return_index=True)
+        rows += [(s, None, held["at"].to_numpy()[part], ids[group[part]])
+                 for s, part in zip(shard, np.split(known, cuts[1:]), strict=False)]
+        kinds = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        return pa.table([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["shard", "words", "n", "ids"])
 
     def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, ids, n, at, own in zip(*(batch.column(i) for i in range(5)), strict=True):
-                table = np.full(n.as_py() + 1, NONE)
-                table[at.values.to_numpy() + 1] = own.values.to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()]), pa.array([_packed(table[_ids(ids.as_py())])])],
+            for shard, packed, size, at, new in zip(*(batch.column(i) for i in range(5)), strict=True):
+                table = np.full(size.as_py() + 1, NONE)
+                table[at.values.to_numpy() + 1] = new.values.to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()]), pa.array([_packed(table[_ids(packed.as_py())])])],
                                                  ["shard", "ids"])
 
-    joined = shards.join(named, "shard").select("shard", "ids", F.size("words"), "named.at", "named.id")
-    return words.select("lang", "word", "f", "id"), checkpoint(joined.mapInArrow(renamed, "shard long, ids binary"))
+    held = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "n")).alias("at", "word"))
+    held = held.select("shard", "lang", F.col("at").cast("long"), F.col("word.words").alias("word"), "word.n")
+    found = checkpoint(held.withColumn("quotient", F.pmod(F.xxhash64("lang", "word"), F.lit(quotients))).groupBy("quotient")
+                       .applyInArrow(merged, "shard long, words array<string>, n array<long>, ids array<long>"))
+    words = (found.where(F.col("shard").isNull()).select(F.explode(F.arrays_zip("words", "n", "ids")).alias("word"))
+             .select(F.col("word.ids").alias("id"), F.expr("substring_index(word.words, ' ', -1)").alias("word"),
+                     F.expr("substr(word.words, 1, length(word.words) - length(substring_index(word.words, ' ', -1)) - 1)").alias("lang"),
+                     F.col("word.n").alias("f")))
+    named = (found.where(F.col("shard").isNotNull()).groupBy("shard")
+             .agg(F.flatten(F.collect_list("n")).alias("at"), F.flatten(F.collect_list("ids")).alias("new")))
+    texts = shards.join(named, "shard").select("shard", "ids", F.size("words"), "at", "new")
+    return words, checkpoint(texts.mapInArrow(renamed, "shard long, ids binary"))
 
 
 def _frequent_pairs(texts: DataFrame, pairs: Pairs, quotient_bits: int, least: int) -> DataFrame:
@@ -223,9 +241,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     """
     shards = _shards(docs)
     sizes = shards.groupBy("lang").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    words, texts = _frequent_words(shards, least)
     total = sizes.agg(F.sum("n")).first()[0] or 0
     quotient_bits = max(QUOTIENT_BITS, (total // QUOTIENT_COUNTS).bit_length())
+    words, texts = _frequent_words(shards, 1 << quotient_bits, least)
     level = words.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "f")
     levels = []
     for _ in range(1, longest):
