@@ -3,15 +3,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import store
 from salesmart.functions.delimited import record_fields, text_records, unquote
-from salesmart.plans.ingest import append_defects
+from salesmart.functions.text import clean_currency, integer_text, parse_verbose_date
+from salesmart.operators.records import ends_open, join_lines
+from salesmart.plans.ingest import append_defects, append_load
+from salesmart.sources.landing import read_text_lines
 from salesmart.sources.tables import read_table
 
 RESELLER_FIELDS = ["ResellerKey", "BusinessType", "Reseller", "City", "StateProvince", "CountryRegion"]
+SALES_FIELDS = {
+    "SalesOrderNumber": None, "OrderDate": parse_verbose_date, "ProductKey": None, "ResellerKey": None, "EmployeeKey": None,
+    "SalesTerritoryKey": None, "Quantity": integer_text, "UnitPrice": clean_currency, "Sales": clean_currency, "Cost": clean_currency,
+}
 
 
 def delivered_records(files: DataFrame) -> DataFrame:
@@ -30,6 +39,13 @@ def delivered_records(files: DataFrame) -> DataFrame:
                     F.coalesce(F.size("fields") > F.size("header"), F.lit(False)).alias("rejected")))
 
 
+def _field(name: str) -> Column:
+    """The value of a column by its name in `header`; missing and empty ones are null."""
+    # A header without the column gives position 0, which get() turns into null.
+    at = F.array_position(F.transform("header", unquote), F.lit(name)).cast("int")
+    return F.nullif(unquote(F.get("fields", at - 1)), F.lit("")).alias(name)
+
+
 def _log_rejected(spark: SparkSession, data_dir: str, records: DataFrame, job: str) -> None:
     """Adds the rejected records to the defects table."""
     rejected = store.write_parquet(
@@ -72,13 +88,8 @@ def reseller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     records = delivered_records(files)
     _log_rejected(spark, data_dir, records, "reseller_history")
 
-    def field(name: str):
-        # A header without the column gives position 0, which get() turns into null.
-        at = F.array_position(F.transform("header", unquote), F.lit(name)).cast("int")
-        return F.nullif(unquote(F.get("fields", at - 1)), F.lit("")).alias(name)
-
     rows = records.where(F.col("line").isNotNull() & ~F.col("rejected")).select(
-        *[field(name) for name in RESELLER_FIELDS], "path", "line_number",
+        *[_field(name) for name in RESELLER_FIELDS], "path", "line_number",
         F.split("path", "/")[1].cast("date").alias("day"))
     details = RESELLER_FIELDS[1:]
     daily = (rows.where(F.col("ResellerKey").isNotNull()).groupBy("ResellerKey", "day")
@@ -86,3 +97,47 @@ def reseller_history(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("ResellerKey", "day", "last.*"))
     return store.write_parquet(state_periods(daily, "ResellerKey", details, "day"),
                                store.table_path(spark, data_dir, "curated", "ResellerHistory"))
+
+
+def stored_records(spark: SparkSession, folder: str, file_name: str, delimiters: DataFrame) -> DataFrame:
+    """Every non-empty record of the files called `file_name` anywhere below `folder`: path (from
+    `folder` on), line_number, line and delimiter.
+
+    `delimiters` has the `path` and `delimiter` of each file; a file that it lacks has a null
+    one. Files are read in splits of any size, also where quoted fields hold line breaks.
+    """
+    lines = read_text_lines(spark, folder, file_name, {"lineSep": "\n", "recursiveFileLookup": "true"})
+    # File paths come URL-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    below = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    lines = lines.withColumn("path", F.substring(path, F.locate(below, path) + len(below), F.length(path)))
+    lines = lines.join(delimiters.select("path", "delimiter"), "path", "left")
+    records = join_lines(lines.where(F.col("delimiter").isNotNull())).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    return (records.unionByName(lines.where(F.col("delimiter").isNull()).select(*records.columns))
+            .where(F.col("line") != ""))
+
+
+def load_sales_files(spark: SparkSession, folder: str, delimiters: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Loads every Sales.csv below `folder` into the typed table `root`/Sales.
+
+    Records with more fields than their header, or with a quoted field that is never closed, go
+    to `root`/defects. A file fails if its
+    delimiter is unknown or its header lacks a column; the others are loaded. Returns the
+    table, and the path and error of each file that failed.
+    """
+    records = stored_records(spark, folder, "Sales.csv", delimiters)
+    records = store.write_parquet(records, f"{root}/records")
+    header = F.transform(record_fields(F.col("first.line"), F.col("delimiter")), unquote)
+    files = (records.groupBy("path", "delimiter").agg(F.min(F.struct("line_number", "line")).alias("first"))
+             .select("path", F.col("first.line_number").alias("header_line"), header.alias("header")))
+    missing = F.array_except(F.array(*map(F.lit, SALES_FIELDS)), "header")
+    files = files.withColumn("error", F.when(F.col("header").isNull(), "no delimiter is known for the file").when(
+        F.size(missing) > 0, F.concat(F.lit("the header lacks "), F.array_join(missing, ", "))))
+    rows = (records.join(files.where(F.col("error").isNull()), "path").where(F.col("line_number") > F.col("header_line"))
+            .withColumn("fields", record_fields(F.col("line"), F.col("delimiter"))))
+    open_field = F.col("line").contains('"') & ends_open(F.col("line"), F.col("delimiter"))
+    rows = rows.withColumns({"rejected": (F.size("fields") > F.size("header")) | open_field, "table_name": F.lit("Sales")})
+    append_defects(spark, rows.select("path", "table_name", "line_number", "line", "rejected"), f"{root}/defects")
+    typed = [kind(_field(name)).alias(name) if kind else _field(name) for name, kind in SALES_FIELDS.items()]
+    table = append_load(rows.where(~F.col("rejected")).select("path", *typed), f"{root}/Sales")
+    return table, files.where(F.col("error").isNotNull()).select("path", "error")
