@@ -1,77 +1,115 @@
 """Continuous application of the order-line change feed.
 
-Each micro-batch appends its changes to a change log and replaces no earlier file. Lines at keys that no update or delete names can never change,
-so the base is never rewritten: a batch recomputes only the lines at named keys, plus
-inserted lines, from the base and the whole log, and writes them as a new version.
-The current Sales is the untouched base together with that version.
-
-The log is deduplicated by change_id and applied in (change_ts, change_id) order, so
-late and repeated deliveries give the same lines as one batch run over the finished
-feed. A replayed micro-batch adds copies to the log, which count once, and a new version.
+Spark's state store keeps, for every line key that a change names, the updates and deletes of
+that key and the groups of lines that came to it. A micro-batch reads and writes only the state
+of the keys that it names, and records which change decides each group next. So its work follows
+the batch, not the feed so far. Late changes take their place in time, and repeated deliveries
+find themselves known.
+
+`write_sales` follows these decisions and writes the Sales table as it stands.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.functions.text import sales_order_key
-from salesmart.operators.changes import apply_changes, distinct_changes
+from salesmart.operators.changes import rewrite_lines
 from salesmart.operators.facts import LINE_COLUMNS
-from salesmart.store import latest, write_parquet
-
-LOG_SCHEMA = ("change_id bigint, change_ts timestamp, op string, OldSalesOrderKey string, "
-              + ", ".join(f"{c} string" for c in LINE_COLUMNS))
-LOG_SCHEMA_COLUMNS = [c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]
-
-
-def named_keys(log: DataFrame) -> DataFrame:
-    """Distinct line keys that some update or delete of the log names."""
-    return (distinct_changes(log).where(F.col("op").isin("update", "delete")
-                                        & F.col("OldSalesOrderKey").isNotNull())
-            .select(F.col("OldSalesOrderKey").alias("__key")).distinct())
-
-
-def _split(base: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keyed = base.select(*LINE_COLUMNS).withColumn("__key", sales_order_key())
-    untouched = keyed.join(keys, "__key", "left_anti").drop("__key")
-    touched = keyed.join(keys, "__key", "left_semi").drop("__key")
-    return untouched, touched
-
-
-def apply_batch(changes: DataFrame, batch_id: int, base: DataFrame, root: str) -> None:
-    spark = changes.sparkSession
-    changes.select(*LOG_SCHEMA_COLUMNS).write.mode("append").parquet(f"{root}/log/batch={batch_id}")
-    log = spark.read.parquet(f"{root}/log").drop("batch")
-    keys = named_keys(log)
-    made = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-    keys.write.parquet(f"{root}/keys/{made}")
-    keys = spark.read.parquet(f"{root}/keys/{made}")
-    _, touched = _split(base, keys)
-    apply_changes(touched, log).write.parquet(f"{root}/touched/{made}")
-    write_parquet(spark.createDataFrame([(made,)], "made string"), f"{root}/current")
-
-
-def start_change_stream(spark: SparkSession, source_dir: str, schema, base: DataFrame,
-                        root: str, checkpoint: str, files_per_batch: int = 1):
-    """Start (or resume) applying change files arriving in `source_dir` to `base`;
-    takes what is available now, then stops."""
+from salesmart.store import checkpoint_dir, read_if_exists, write_parquet
+
+TOKEN_SCHEMA = "kind string, id long, key string, next_id long, next_op string, line array<string>"
+# Updates and deletes of a key, and groups of lines at it, each in order of time and id.
+STATE_SCHEMA = ("event_ts array<long>, event_id array<long>, event_op array<string>, "
+                "token_ts array<long>, token_id array<long>, token_kind array<string>")
+# The lines that a key had before the feed.
+BASE = (np.iinfo(np.int64).min, -1, "base")
+
+
+def _micros(changes: DataFrame) -> Column:
+    """`change_ts` as microseconds, in the same order. Local times are not moved to a time zone,
+    where some would change places when clocks are put forward."""
+    if dict(changes.dtypes)["change_ts"] != "timestamp_ntz":
+        return F.unix_micros("change_ts")
+    return F.expr("""unix_date(cast(change_ts as date)) * 86400000000 + hour(change_ts) * 3600000000
+        + minute(change_ts) * 60000000L + cast(extract(second from change_ts) * 1000000 as bigint)""")
+
+
+def _messages(changes: DataFrame) -> DataFrame:
+    """What each change says to line keys: an event at the key it names, and the arrival of
+    lines at the key it writes."""
+    line = F.array(*LINE_COLUMNS)
+    event = F.when(F.col("op").isin("update", "delete") & F.col("OldSalesOrderKey").isNotNull(), F.struct(
+        F.col("OldSalesOrderKey").alias("key"), F.lit(True).alias("event"), F.lit(None).cast("array<string>").alias("line")))
+    arrival = F.when(F.col("op").isin("insert", "update"), F.struct(
+        sales_order_key().alias("key"), F.lit(False).alias("event"), line.alias("line")))
+    return (changes.select("change_id", _micros(changes).alias("ts"), "op", F.explode(F.array(event, arrival)).alias("m"))
+            .where(F.col("m").isNotNull()).select("m.*", "change_id", "ts", "op"))
+
+
+def _next_event(events: list[tuple], tokens: list[tuple]) -> dict[tuple, tuple]:
+    """For each group of lines the id and kind of the first event after its arrival."""
+    found, at = {}, 0
+    for token in tokens:
+        while at < len(events) and events[at][:2] <= token[:2]:
+            at += 1
+        found[token] = events[at][1:] if at < len(events) else (None, None)
+    return found
+
+
+def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Takes in the messages for one key; returns its groups whose next event is new."""
+    parts = state.get if state.exists else ([], [], [], [], [], [])
+    events, tokens = list(zip(*parts[:3], strict=True)), list(zip(*parts[3:], strict=True)) or [BASE]
+    before = _next_event(events, tokens) if state.exists else {BASE: (None, None)}
+    lines, known = {}, (set(events), set(tokens))
+    for batch in batches:
+        for event, line, change, ts, op in zip(*(batch[c] for c in ("event", "line", "change_id", "ts", "op")), strict=True):
+            row = (int(ts), int(change), op)
+            known[0 if event else 1].add(row)
+            if not event:
+                lines[row] = line
+    events, tokens = (sorted(k) for k in known)
+    state.update(tuple([row[i] for row in rows] for rows in (events, tokens) for i in range(3)))
+    new = [(kind, None if kind == "base" else change, key[0], *after, lines.get((ts, change, kind)))
+           for (ts, change, kind), after in _next_event(events, tokens).items() if before.get((ts, change, kind)) != after]
+    if new:
+        columns = [c.split(" ")[0] for c in TOKEN_SCHEMA.split(", ")]
+        yield pd.DataFrame(new, columns=columns).astype({"id": "Int64", "next_id": "Int64"})
+
+
+def start_change_stream(spark: SparkSession, source_dir: str, schema, root: str, checkpoint: str, files_per_batch: int = 1):
+    """Start (or resume) taking in change files that arrive in `source_dir`; takes what is
+    available now, then stops. Decisions go to `root`/decisions."""
     stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    return (stream.writeStream
-            .foreachBatch(lambda df, bid: apply_batch(df, bid, base, root))
+    decisions = _messages(stream).groupBy("key").applyInPandasWithState(
+        _decide, TOKEN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return (decisions.writeStream.outputMode("append").foreachBatch(lambda df, batch: add_decisions(df, batch, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def current_sales(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
-    """The Sales lines as of the latest completed micro-batch, with SalesOrderKey."""
-    current = latest(spark, f"{root}/current")
-    if current is None:
-        return base.select(*LINE_COLUMNS).withColumn("SalesOrderKey", sales_order_key())
-    made = current.first()["made"]
-    keys = spark.read.parquet(f"{root}/keys/{made}")
-    untouched, _ = _split(base, keys)
-    kept = untouched.withColumn("SalesOrderKey", sales_order_key())
-    return kept.unionByName(spark.read.parquet(f"{root}/touched/{made}"))
+def add_decisions(decisions: DataFrame, batch: int, root: str) -> None:
+    """Keeps the decisions of a micro-batch. A replayed one adds the same rows again."""
+    decisions.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{root}/decisions")
+
+
+def write_sales(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
+    """Writes the Sales lines as of the latest micro-batch, with SalesOrderKey, as a new version
+    of the table `root`/Sales. `base` has the lines from before the feed."""
+    decisions = read_if_exists(spark, f"{root}/decisions")
+    if decisions is None:
+        return write_parquet(base.select(*LINE_COLUMNS).withColumn("SalesOrderKey", sales_order_key()), f"{root}/Sales")
+    checkpoint_dir(spark)
+    # The latest decision counts. The values of a change come with its first one.
+    latest = decisions.groupBy("kind", "id", "key").agg(
+        F.max_by(F.struct("next_id", "next_op"), "batch").alias("next"), F.first("line", True).alias("line")).checkpoint()
+    values = latest.where(F.col("line").isNotNull()).select(
+        F.col("id").alias("change_id"), F.col("kind").alias("op"), *[F.get("line", F.lit(i)).alias(c) for i, c in enumerate(LINE_COLUMNS)])
+    return write_parquet(rewrite_lines(base, latest.select("kind", "id", "key", "next.*"), values), f"{root}/Sales")

@@ -3,6 +3,7 @@ restart, and a replayed micro-batch."""
 
 import datetime
 import os
+import random
 import tempfile
 from collections import Counter
 
@@ -45,18 +46,40 @@ def test_stream_equals_batch_with_late_and_repeated_changes(spark):
         spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.parquet(
             f"{source}/file={i}")
         if i == 1:
-            change_stream.start_change_stream(spark, source, schema, base, root,
+            change_stream.start_change_stream(spark, source, schema, root,
                                               checkpoint).awaitTermination()
-    change_stream.start_change_stream(spark, source, schema, base, root,
+    change_stream.start_change_stream(spark, source, schema, root,
                                       checkpoint).awaitTermination()
     streamed = Counter(tuple(r) for r in
-                       change_stream.current_sales(spark, root, base).collect())
+                       change_stream.write_sales(spark, root, base).collect())
     everything = spark.createDataFrame([c for f in files for c in f], CHANGE_SCHEMA)
     batched = Counter(tuple(r) for r in apply_changes(base, everything).collect())
     assert streamed == batched
 
-    # A micro-batch replayed after a failure rewrites its own output only.
-    replay = spark.createDataFrame(files[2], CHANGE_SCHEMA)
-    change_stream.apply_batch(replay, 2, base, root)
-    again = Counter(tuple(r) for r in change_stream.current_sales(spark, root, base).collect())
-    assert again == batched
+    # A micro-batch replayed after a failure adds the same decisions again.
+    decisions = spark.read.parquet(f"{root}/decisions")
+    last = decisions.agg({"batch": "max"}).first()[0]
+    again = spark.createDataFrame(decisions.where(f"batch = {last}").drop("batch").collect(), change_stream.TOKEN_SCHEMA)
+    change_stream.add_decisions(again, last, root)
+    assert Counter(tuple(r) for r in change_stream.write_sales(spark, root, base).collect()) == batched
+
+
+def test_random_changes_in_any_batches(spark):
+    # Made-up changes of few keys, so that lines move along long chains; many come late or twice.
+    draw = random.Random(4)
+    keys = [(f"SO{i % 4}", str(i)) for i in range(8)]
+    local = CHANGE_SCHEMA.replace("timestamp", "timestamp_ntz")
+    rows = []
+    for cid in range(150):
+        op, old, new = draw.choice(["insert", "update", "update", "delete"]), draw.choice(keys), draw.choice(keys)
+        rows.append(change(cid, draw.randint(0, 60), op, None if op == "insert" else ".".join(old),
+                           None if op == "delete" else line(*new, str(cid))))
+    rows += draw.sample(rows, 30)
+    base = spark.createDataFrame([line(*k) for k in keys], ", ".join(f"{c} string" for c in LINE_COLUMNS))
+    source, root, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    for i in range(3):
+        spark.createDataFrame(rows[i::3], local).coalesce(1).write.parquet(f"{source}/file={i}")
+    schema = spark.createDataFrame([], local).schema
+    change_stream.start_change_stream(spark, source, schema, root, checkpoint).awaitTermination()
+    batched = Counter(tuple(r) for r in apply_changes(base, spark.createDataFrame(rows, local)).collect())
+    assert Counter(tuple(r) for r in change_stream.write_sales(spark, root, base).collect()) == batched
