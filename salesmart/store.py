@@ -13,8 +13,9 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
@@ -71,3 +72,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set")
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int, replaced: list[int] | None = None) -> None:
+    """Writes rows into the table at `path`, whose files are kept apart by a hash of `key`.
+
+    The buckets `replaced`, or all if none are given, then hold just the rows of `df`. The files
+    of other buckets stay as they are and remain part of the table.
+    """
+    spark, made = df.sparkSession, f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    # A few files for each bucket, so that a key with very many rows is no single task's work.
+    rows = df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket", F.pmod(F.xxhash64(*df.columns), F.lit(4)))
+    rows.write.partitionBy("bucket").parquet(f"{path}/rows/made={made}")
+    written = read_if_exists(spark, f"{path}/rows/made={made}")
+    held = [] if written is None else [(r["bucket"], made) for r in written.select("bucket").distinct().collect()]
+    if replaced is not None:
+        held += [tuple(r) for r in latest(spark, f"{path}/buckets").where(~F.col("bucket").isin(replaced)).collect()]
+    write_parquet(spark.createDataFrame(held, "bucket int, made string").coalesce(1), f"{path}/buckets")
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, only: list[int] | None = None) -> DataFrame:
+    """The rows of a table written by `write_buckets`; of the buckets `only`, if given."""
+    held = [f"{path}/rows/made={r['made']}/bucket={r['bucket']}" for r in latest(spark, f"{path}/buckets").collect()
+            if only is None or r["bucket"] in only]
+    return spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)

@@ -115,3 +115,35 @@ def test_next_value_across_partitions(spark):
             later = [v for _, v in items[i + 1:] if v is not None]
             expected[(g, t)] = later[0] if later else None
     assert got == expected
+
+
+def test_refresh_leaves_other_buckets_alone(spark, sf, tmp_path):
+    from salesmart.operators.facts import retype_lines, sales_orders
+    from salesmart.plans.integrity import build_order_tables, refresh_order_tables
+
+    root = str(tmp_path)
+    base = read_table(spark, sf, "order_lines")
+    feed = read_table(spark, sf, "order_line_changes").orderBy("change_ts", "change_id")
+    first, second = feed.limit(3), feed.where("op = 'delete'").limit(2)
+    build_order_tables(base, root, 16)
+    before = {str(p): p.stat().st_mtime_ns for p in tmp_path.rglob("rows/**/*.parquet")}
+    refresh_order_tables(first, root, 16)
+    got = refresh_order_tables(second, root, 16)
+    expected = sales_orders(retype_lines(apply_changes(apply_changes(base, first), second)))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+    assert {str(p): p.stat().st_mtime_ns for p in tmp_path.rglob("rows/**/*.parquet") if str(p) in before} == before
+    used = {f.split("made=")[1].split("/")[0] for f in got.inputFiles()}
+    assert len(used) > 1
+    assert sum(f.removeprefix("file://") in before for f in got.inputFiles()) > len(got.inputFiles()) / 3
+
+
+def test_an_order_may_lose_all_lines(spark, tmp_path):
+    # Made-up lines and changes; one order number holds a dot, one is missing.
+    from salesmart.plans.integrity import build_order_tables, refresh_order_tables
+
+    text = ", ".join(f"{c} string" for c in LINE_COLUMNS)
+    row = ("May 1, 2024", "7", "1", "2", "3", "1", "$1", "$1", "$1")
+    changes = [(1, "delete", "SO.1.7", *[None] * 10), (2, "delete", "SO2.7", *[None] * 10), (3, "insert", None, None, *row)]
+    build_order_tables(spark.createDataFrame([("SO.1", *row), ("SO2", *row), ("SO3", *row)], text), str(tmp_path))
+    feed = spark.createDataFrame(changes, f"change_id long, op string, OldSalesOrderKey string, {text}").selectExpr("*", "timestamp_seconds(change_id) change_ts")
+    assert {r["SalesOrderNumber"] for r in refresh_order_tables(feed, str(tmp_path)).collect()} == {"SO3", None}
