@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from salesmart import store
 from salesmart.functions.geo import multipolygon_wkt, point_wkt
-from salesmart.operators import geo
-from salesmart.operators.geocode import PLACE, best_by_exact_place, geocode_places
+from salesmart.functions.text import clean_currency
+from salesmart.operators import boundaries, geo
+from salesmart.operators.geocode import (
+    PLACE,
+    best_by_exact_place,
+    best_by_normalised_place,
+    geocode_places,
+    geocode_texts,
+    place_key,
+)
 from salesmart.operators.joins import keyed_update
 from salesmart.operators.nearest import nearest
 from salesmart.sources.tables import read_table
@@ -169,3 +177,36 @@ def reseller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     found = nearest(gazetteer.select(F.col("place_id").alias("id"), "lat", "lon"), points)
     return gazetteer.join(found.withColumnRenamed("id", "place_id"), "place_id", "left").select(
         "place_id", "city", "state", "country", F.col("key").alias("ResellerKey"), "distance_km")
+
+
+def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place meant by each typed address of a prospect, spelling mistakes included."""
+    return geocode_texts(_t(spark, data_dir, "prospect_addresses"), _t(spark, data_dir, "gazetteer"))
+
+
+def assemble_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area of the detailed map as one shape, joined from its ways."""
+    return boundaries.assemble(_t(spark, data_dir, "map_areas"))
+
+
+def sales_by_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resellers, order lines and sales within each complete area of the detailed map."""
+    areas, lines = _t(spark, data_dir, "map_areas"), _t(spark, data_dir, "order_lines")
+    resellers = _t(spark, data_dir, "resellers")
+    found = best_by_normalised_place(_t(spark, data_dir, "gazetteer"))
+    key = place_key(F.col("City"), F.col("StateProvince"), F.col("CountryRegion"))
+    known = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
+    placed = resellers.select("ResellerKey", "Latitude", "Longitude", *[k.alias(f"__g{i}") for i, k in enumerate(key)]).join(
+        found, ["__g0", "__g1", "__g2"], "left").select(
+        "ResellerKey", F.when(known, F.col("Longitude")).otherwise(F.col("__best.lon")).alias("x"),
+        F.when(known, F.col("Latitude")).otherwise(F.col("__best.lat")).alias("y")).where("x is not null and y is not null")
+    inside = geo.points_in_areas(placed, boundaries.outline_segments(areas), ["ResellerKey"])
+    # Lines are added up by reseller first, so a popular one is a single row in the join.
+    sold = lines.where(F.col("ResellerKey").isNotNull()).groupBy("ResellerKey").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(clean_currency("Sales")).alias("sales"))
+    totals = inside.join(sold, "ResellerKey", "left").groupBy(F.col("area").alias("area_id")).agg(
+        F.count(F.lit(1)).alias("resellers"), F.sum("lines").alias("lines"), F.sum("sales").cast("decimal(29,4)").alias("sales"))
+    complete = boundaries.is_complete(boundaries.outline_ways(F.col("members")))
+    counts = [F.when(F.col("complete"), F.coalesce(c, F.lit(0))).alias(c) for c in ("resellers", "lines")]
+    return areas.select("area_id", "name", complete.alias("complete")).join(totals, "area_id", "left").select(
+        "area_id", "name", "complete", *counts, "sales")
