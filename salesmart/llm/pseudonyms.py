@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 from math import isqrt
 
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from salesmart.llm.text import read, slices
 
 ROUNDS = 8
+# Longer texts are permuted as halves of text, shorter ones as a number.
+LONG = 40
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX = ("0123456789abcdef", "0123456789ABCDEF")
@@ -48,6 +50,8 @@ def permute_text(text: str, key: bytes, kind: str,
                  alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """Each character becomes one of its alphabet; those of no alphabet stay."""
     sets = [next((a for a in alphabets if c in a), None) for c in text]
+    if len(text) > LONG:
+        return _permute_long(text, key, kind, sets)
     value, size = 0, 1
     for c, letters in zip(text, sets, strict=True):
         if letters:
@@ -61,6 +65,21 @@ def permute_text(text: str, key: bytes, kind: str,
     return "".join(reversed(out))
 
 
+def _permute_long(text: str, key: bytes, kind: str, sets: list[str | None]) -> str:
+    """A Feistel network on the two halves of the text: in each round, a hash of one half says how
+    far each character of the other one moves on in its alphabet. Takes time in proportion to
+    the text, and every character depends on all others."""
+    middle = len(text) // 2
+    halves, letters = [text[:middle], text[middle:]], [sets[:middle], sets[middle:]]
+    for i in range(ROUNDS):
+        moved, other = i % 2, halves[1 - i % 2]
+        seed = b"%d|%d|%s|" % (i, len(text), kind.encode()) + blake2b(other.encode(), key=key).digest()
+        steps = memoryview(shake_256(seed + key).digest(4 * len(halves[moved]))).cast("I")
+        halves[moved] = "".join(a[(a.index(c) + n) % len(a)] if a else c
+                                for c, a, n in zip(halves[moved], letters[moved], steps, strict=True))
+    return "".join(halves)
+
+
 def _refill(shape: str, digits: str) -> str:
     """`shape` with its digits replaced, in order, by `digits`."""
     rest = iter(digits)
@@ -184,7 +203,7 @@ ISSUER = re.compile(r" (?=[3-6]|2[2-7])")
 # Kind, a character that every match has, its pattern or what finds it, its check and replacement.
 KINDS: list[tuple[str, str, re.Pattern | Callable[[str], Iterable[re.Match]], Callable]] = [
     ("email", "@", re.compile(r"(?<![\w.+-])([\w.+-]+)@([\w-]+(?:\.[\w-]+)+)"), _email),
-    ("secret", "", re.compile(r"""(?i)\b((?:token|secret|password|api_?key)\s*[=:]\s*["'])([\w/+=-]{16,})"""), _secret),
+    ("secret", "", re.compile(r"""(?i)\b((?:token|secret|password|api_?key)\s*[=:]\s*["'])([\w/+=.-]{16,})"""), _secret),
     ("bank", "", re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _bank),
     ("address", ".", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"), _address),
     ("date", "", re.compile(r"(?<![\d-])(\d{4})([-/])(\d{2})\2(\d{2})(?![\d-])"), _iso_date),

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -59,6 +60,33 @@ def test_secrets_of_letters_only():
     assert "correcthorse" not in text and [s[0] for s in spans] == ["secret"]
 
 
+@pytest.mark.parametrize("letters", ["0123456789abcdef", "0123456789", "abcXYZ019", "ab.c-d_E0"])
+@pytest.mark.parametrize("length", [16, 40, 41, 400, 4_200, 100_000])
+def test_no_part_of_a_secret_stays(letters, length):
+    # Made-up secrets. Two that differ in their last character must differ all over.
+    draw = random.Random(length)
+    secret = "".join(draw.choices(letters, k=length - 1))
+    new = [p.pseudonymise(f'token = "{secret}{end}"', KEY)[0][9:-1] for end in "01"]
+    assert len({*new, secret}) == 3 and all(len(n) == length for n in new)
+    for a, b in ((secret, new[0]), (secret, new[1]), new):
+        for part in (slice(0, length // 2), slice(length // 2, length)):
+            pairs = [(x, y) for x, y in zip(a[part], b[part], strict=False) if x.isalnum()]
+            assert sum(x == y for x, y in pairs) < 0.25 * len(pairs) + 6
+
+
+def test_long_texts_are_permuted_one_to_one():
+    # Almost all characters belong to no alphabet, so that all texts of this form can be tried.
+    texts = [f"{a}{'.' * 60}{b}" for a in "0123456789" for b in "0123456789"]
+    assert sorted(p.permute_text(t, KEY, "x") for t in texts) == texts
+
+
+def test_long_names_and_signed_tokens():
+    # A made-up address and web token.
+    text, spans = p.pseudonymise(f'{"name" * 1_000}@example.com secret: "{"eyJhbGciOi" * 3}.{"eyJzdWIi" * 4}.c2lnbmF0dXJl"', KEY)
+    assert [s[0] for s in spans] == ["email", "secret"]
+    assert not re.search("namename|eyJ|c2ln", text)
+
+
 def test_other_numbers_stay():
     # Made up: a wrong check digit, an impossible date, versions, amounts, an order number.
     text = "4111111111111112, 1987-02-30, version 4.0, 1.2.3, 300.1.1.1, $1,234.56, SO43659, 2025"
