@@ -58,37 +58,39 @@ def range_of(key: Column, bounds: np.ndarray) -> Column:
     return F.when(key.isNull(), F.lit(-1)).otherwise(place(F.coalesce(key, F.lit(0).cast("long"))))
 
 
-def whole_groups(bounds: np.ndarray) -> np.ndarray:
-    """Moves each boundary to the start of its group, unless one is there already: only
-    a group that fills more than a range is cut."""
-    moved: list[int] = []
-    for b in bounds.tolist():
-        start = b >> MEMBER_BITS << MEMBER_BITS
-        moved.append(start if not moved or start > moved[-1] else b)
-    return np.unique(np.array(moved, np.int64))
+def group_edges(keys: np.ndarray) -> np.ndarray:
+    """Where the groups of these keys start, and where they end."""
+    start = keys >> MEMBER_BITS << MEMBER_BITS
+    return np.union1d(start, start + (1 << MEMBER_BITS))
 
 
 def assign(rows: DataFrame, key: str, size: str, shards: int) -> DataFrame:
     """Adds `shard` (0 to `shards` - 1) and `slot` (gapless from 0 within a shard).
 
     The sizes of the shards are near equal. `key` is a `group_key`; the rows of a group
-    stay together unless the group is larger than a small range. Repeated rows count each
+    stay together unless the group is larger than two small ranges. Repeated rows count each
     time; null keys form a range of their own; an empty table stays empty. Input columns
     named `shard` or `slot` are replaced.
     """
     rows = checkpoint(rows.drop("shard", "slot").select(
         F.struct("*").alias("row"), F.col(key).alias("key"), F.col(size).alias("size")))
     wanted = shards * RANGES_PER_SHARD
-    bounds = whole_groups(splitters(rows, "key", "size", wanted))
+    bounds = group_edges(splitters(rows, "key", "size", wanted))
     while True:
         ranged = rows.withColumn("range", range_of(F.col("key"), bounds))
         found = ranged.groupBy("range").agg(
             F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"),
-            (F.min("key") < F.max("key")).alias("divisible")).collect()
+            (F.min("key") < F.max("key")).alias("divisible"),
+            (F.shiftright(F.min("key"), MEMBER_BITS) < F.shiftright(F.max("key"), MEMBER_BITS)).alias("groups")).collect()
         most = 2 * sum(r["size"] for r in found) / wanted
-        over = [r["range"] for r in found if r["size"] > most and r["divisible"]]
-        finer = splitters(ranged.where(F.col("range").isin(over)), "key", "size", 4 * len(over), len(bounds))
-        more = np.union1d(bounds, finer)
+        over = [r for r in found if r["size"] > most and r["divisible"]]
+        more = bounds
+        # A group is cut only once it has an overfull range to itself.
+        for groups in (True, False):
+            cut = [r["range"] for r in over if r["groups"] == groups]
+            if cut:
+                finer = splitters(ranged.where(F.col("range").isin(cut)), "key", "size", 4 * len(cut), len(bounds))
+                more = np.union1d(more, group_edges(finer) if groups else finer)
         if len(more) == len(bounds):
             break
         bounds = more

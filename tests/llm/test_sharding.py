@@ -35,6 +35,20 @@ def test_small_groups_stay_together(spark):
     assert all(len(p) == 1 for p in places.values())
 
 
+def test_only_large_groups_are_cut(spark):
+    # Groups of 1 to 600 rows, of short and long texts.
+    rows = [(i, f"{i % 97} " * (1 + i % 97 * 9), "x") for i in range(2_000)] + [(i, "large " * 200, "x") for i in range(600)]
+    rows += [(i, f"{i}", "x") for i in range(9_000)]
+    found = _assigned(spark, rows, 3)
+    total, size, places = 0, defaultdict(int), defaultdict(set)
+    for number, shard in found.items():
+        for r in shard:
+            total, size[r["text"]] = total + r["size"], size[r["text"]] + r["size"]
+            places[r["text"]].add(number)
+    cut = {size[t] for t, p in places.items() if len(p) > 1}
+    assert size["large " * 200] in cut and min(cut) > 2 * total / (3 * sharding.RANGES_PER_SHARD)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, None, "x"), (None, "", "x"), (2, "y" * 100_000, None)]
     assert sum(map(len, _assigned(spark, rows, 3).values())) == 4
