@@ -89,8 +89,8 @@ def geocode_texts(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     cities = places.select("g0").distinct()
     # A text longer than every name by two characters fits none, however long it is.
-    longest = cities.agg(F.max(F.length("g0")).alias("longest"))
-    near = wanted.select("t0").distinct().join(F.broadcast(longest), F.length("t0") <= F.col("longest") + 1)
+    longest = cities.agg(F.max(F.length("g0"))).first()[0] or 0
+    near = wanted.select("t0").distinct().where(F.length("t0") <= longest + 1)
     near = (near.select("t0", F.explode(_shortened(F.col("t0"))).alias("short"))
             .join(cities.select("g0", F.explode(_shortened(F.col("g0"))).alias("short")), "short").select("t0", "g0").distinct())
     near = near.withColumn("e0", typing_errors(F.col("t0"), F.col("g0"))).where(F.col("e0").isNotNull())

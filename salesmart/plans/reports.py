@@ -170,3 +170,18 @@ def salesperson_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "share", F.when(total != 0, (F.col("sales") / total).cast("double")))
     assigned = read_table(spark, data_dir, "salesperson_territories").select(*keys).distinct()
     return shares.join(assigned, keys, "left_semi").select(*keys, "lines", "sales", "share")
+
+
+def reseller_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each reseller has been silent, measured by the median time between its order
+    days: above 1 it is late, and a reseller far above 1 has probably left."""
+    lines = read_table(spark, data_dir, "order_lines").select("ResellerKey", parse_verbose_date("OrderDate").alias("day"))
+    # Lines shrink to order days before anything is compared, also those of a large reseller.
+    days = lines.where(F.col("day").isNotNull()).distinct()
+    before = F.lag("day").over(Window.partitionBy("ResellerKey").orderBy("day"))
+    rhythm = (days.where(F.col("ResellerKey").isNotNull()).withColumn("gap", F.datediff("day", before)).groupBy("ResellerKey")
+              .agg(F.count(F.lit(1)).alias("order_days"), F.max("day").alias("last_day"), F.percentile("gap", F.lit(0.5)).alias("typical_gap")))
+    silent = F.datediff(F.lit(days.agg(F.max("day")).first()[0]).cast("date"), "last_day")
+    return read_table(spark, data_dir, "resellers").select("ResellerKey").join(rhythm, "ResellerKey", "left").select(
+        "ResellerKey", F.coalesce("order_days", F.lit(0)).alias("order_days"), "last_day", "typical_gap",
+        silent.alias("silent_days"), (silent / F.col("typical_gap")).alias("lapse"))

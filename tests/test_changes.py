@@ -147,3 +147,16 @@ def test_an_order_may_lose_all_lines(spark, tmp_path):
     build_order_tables(spark.createDataFrame([("SO.1", *row), ("SO2", *row), ("SO3", *row)], text), str(tmp_path))
     feed = spark.createDataFrame(changes, f"change_id long, op string, OldSalesOrderKey string, {text}").selectExpr("*", "timestamp_seconds(change_id) change_ts")
     assert {r["SalesOrderNumber"] for r in refresh_order_tables(feed, str(tmp_path)).collect()} == {"SO3", None}
+
+
+def test_organized_sales_report_lines_without_parents(spark, data_root):
+    from salesmart.plans.integrity import organize_sales
+    from salesmart.store import latest, table_path
+
+    d = f"{data_root}/odd"
+    sales = organize_sales(spark, d)
+    assert sales.count() == read_table(spark, d, "order_lines").count()
+    products = {r[0] for r in read_table(spark, d, "products").select("ProductKey").collect()}
+    lost = Counter(r["SalesOrderKey"] for r in sales.collect() if r["ProductKey"] is not None and r["ProductKey"] not in products)
+    reported = latest(spark, table_path(spark, d, "reports", "organize_sales/orphans")).where("constraint_name = 'FK_Sales_Product'")
+    assert lost and Counter(r["SalesOrderKey"] for r in reported.collect()) == lost
