@@ -13,7 +13,7 @@ from salesmart.functions.delimited import record_fields, text_records, unquote
 from salesmart.functions.text import clean_currency, integer_text, parse_verbose_date
 from salesmart.operators.records import ends_open, join_lines
 from salesmart.plans.ingest import append_defects, append_load
-from salesmart.sources.landing import read_text_lines
+from salesmart.sources.landing import AS_WRITTEN, read_text_lines
 from salesmart.sources.tables import read_table
 
 RESELLER_FIELDS = ["ResellerKey", "BusinessType", "Reseller", "City", "StateProvince", "CountryRegion"]
@@ -106,7 +106,7 @@ def stored_records(spark: SparkSession, folder: str, file_name: str, delimiters:
     `delimiters` has the `path` and `delimiter` of each file; a file that it lacks has a null
     one. Files are read in splits of any size, also where quoted fields hold line breaks.
     """
-    lines = read_text_lines(spark, folder, file_name, {"lineSep": "\n", "recursiveFileLookup": "true"})
+    lines = read_text_lines(spark, folder, file_name, {**AS_WRITTEN, "recursiveFileLookup": "true"})
     # File paths come URL-encoded, where a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     below = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"

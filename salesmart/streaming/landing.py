@@ -66,16 +66,17 @@ def start_folder_stream(spark: SparkSession, landing_root: str, root: str,
     The file source hands each file whole to one micro-batch, and the checkpoint
     records which files were taken, so a restart neither repeats nor skips one.
     """
-    stream = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.format("text").options(**landing.AS_WRITTEN).option("maxFilesPerTrigger", files_per_batch)
               .load(f"{landing_root.rstrip('/')}/*/*")
               .select(F.col("_metadata.file_path").alias("path"),
                       F.col("_metadata.file_block_start").alias("block"),
                       F.col("value").alias("line")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        lines = landing.number_lines(df).withColumn(
-            "path", F.regexp_extract("path", r"([^/]+/[^/]+)$", 1))
-        load_batch(lines, batch_id, root)
+        # File paths come URL-encoded, where a plus sign stands for itself.
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        lines = landing.whole_records(landing.number_lines(df))
+        load_batch(lines.withColumn("path", F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)), batch_id, root)
 
     return (stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -36,15 +36,15 @@ def test_ingest_folders(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     drop = os.path.join(base, "drop-1")
     os.makedirs(os.path.join(drop, "nested"))
-    write(os.path.join(drop, "Sales.csv"), "k\tv\n1\tone\n2\ttwo\textra\n\n3\n")
+    write(os.path.join(drop, "Sales.csv"), "k\tv\n1\tone\n2\ttwo\textra\n\n3\n\"4\n5\"\t\"x\n\ny\"\n")
     write(os.path.join(drop, "notes.txt"), "not a table\n")
     write(os.path.join(drop, "nested", "Deep.csv"), "k\n1\n")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     status = {r["path"]: (r["loaded"], r["rejected"])
               for r in ingest.ingest_folders(spark, drop, root).collect()}
-    assert status == {"drop-1/Sales.csv": (2, 1)}
+    assert status == {"drop-1/Sales.csv": (3, 1)}
     table = spark.read.parquet(f"{root}/tables/Sales")
-    assert sorted(tuple(r) for r in table.collect()) == [("1", "one"), ("3", None)]
+    assert sorted(tuple(r) for r in table.collect()) == [("1", "one"), ("3", None), ("4\n5", "x\n\ny")]
     defects = spark.read.parquet(f"{root}/defects").collect()
     assert [(d["table_name"], d["line_number"], d["contents"]) for d in defects] == [
         ("Sales", 1, "2\ttwo\textra")]
@@ -57,7 +57,7 @@ def test_folder_stream_equals_batch_across_restart(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     drops = {
         "drop-1": {"Sales.csv": "k\tv\n1\tone\n2\ttwo\textra\n", "R.csv": "a\n1\n"},
-        "drop-2": {"Sales.csv": "k\tv\n3\tthree\n\n4\n", "notes.txt": "skip me\n"},
+        "drop 2": {"Sales.csv": "k\tv\n3\t\"thr\r\nee\"\r\n\n4\n", "notes.txt": "skip me\n", "My+file 1.csv": "a\n"},
     }
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -69,10 +69,10 @@ def test_folder_stream_equals_batch_across_restart(spark):
                                            files_per_batch=1).awaitTermination()
     streamed = {tuple(r) for r in landing_stream.loaded_files(spark, root).collect()}
     assert streamed == {("drop-1/Sales.csv", "Sales", 1, 1), ("drop-1/R.csv", "R", 1, 0),
-                        ("drop-2/Sales.csv", "Sales", 2, 0)}
+                        ("drop 2/Sales.csv", "Sales", 2, 0), ("drop 2/My+file 1.csv", "My+file 1", 0, 0)}
     rows = spark.read.parquet(f"{root}/tables/Sales").drop("batch").collect()
     assert sorted((tuple(r) for r in rows), key=repr) == sorted(
-        [("1", "one"), ("3", "three"), ("4", None)], key=repr)
+        [("1", "one"), ("3", "thr\r\nee"), ("4", None)], key=repr)
 
 
 def test_equally_named_folders_and_wider_files(spark):
