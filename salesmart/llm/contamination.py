@@ -1,6 +1,7 @@
 """Benchmark decontamination: finds documents that hold test items, edited ones too.
 
-Word n-grams that documents share with the benchmark are counted over all documents. The
+Word n-grams, with and without a gap, that documents share with the benchmark are counted over
+all documents. The
 rarest of each item are its seeds; a passage that has one is aligned with the item by the
 Smith-Waterman method, which allows for changed, added and missing words.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.text import checkpoint, read, slices
 
 SEED_WORDS = 4
+# The words of an n-gram: in a row, or with a gap that leaves out a changed word.
+SHAPES = ((0, 1, 2, 3), (0, 1, 2, 4))
 MIN_SEEDS = 16
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.4
@@ -36,14 +39,21 @@ def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def grams(words: np.ndarray, n: int = SEED_WORDS) -> np.ndarray:
-    """Hashes of all runs of `n` words."""
-    count = max(len(words) - n + 1, 0)
-    found = np.zeros(count, np.uint64)
-    for i in range(n):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
-        found ^= found >> np.uint64(29)
-    return found
+def grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of the SHAPES, and where each starts, in order. Those with a gap
+    are odd numbers, the others even."""
+    hashes, places = [], []
+    for gap, shape in enumerate(SHAPES):
+        count = max(len(words) - shape[-1], 0)
+        found = np.zeros(count, np.uint64)
+        for i in shape:
+            found = found * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+            found ^= found >> np.uint64(29)
+        hashes.append(found & ~np.uint64(1) | np.uint64(gap))
+        places.append(np.arange(count))
+    place = np.concatenate(places)
+    order = np.argsort(place, kind="stable")
+    return np.concatenate(hashes)[order], place[order]
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -53,7 +63,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
             words = list(word_hashes(part.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [part.column("item_id"), pa.array([w.tobytes() for w in words], pa.binary()),
-                 pa.array([np.unique(grams(w)).view(np.int64) for w in words], pa.list_(pa.int64()))],
+                 pa.array([np.unique(grams(w)[0]).view(np.int64) for w in words], pa.list_(pa.int64()))],
                 ["item_id", "item_words", "grams"])
 
     kind = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item_words binary, grams array<long>"
@@ -88,11 +98,11 @@ def _passages(docs: DataFrame, flags: np.ndarray, reach: int) -> DataFrame:
         for part in slices(batches, "text"):
             found = []
             for doc_id, words in zip(part.column("doc_id").to_pylist(), word_hashes(part.column("text")), strict=True):
-                own = grams(words)
+                own, place = grams(words)
                 bit = (own % np.uint64(FLAGS)).astype(np.int64)
                 at = np.flatnonzero(known[bit >> 6] >> (bit & 63) & 1)
-                for run in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1) if len(at) else ():
-                    text = words[max(run[0] - reach, 0):run[-1] + SEED_WORDS + reach].tobytes()
+                for run in np.split(at, np.flatnonzero(np.diff(place[at]) > 2 * reach) + 1) if len(at) else ():
+                    text = words[max(place[run[0]] - reach, 0):place[run[-1]] + SEED_WORDS + reach].tobytes()
                     found.append((doc_id, xxhash.xxh3_128_digest(text), text, np.unique(own[run]).view(np.int64)))
             if found:
                 columns = zip(*found, strict=True)
@@ -140,9 +150,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy("places", "gram"))
     seeds = known.join(rarity, "gram").select(
         "gram", "item_id", (rank <= F.greatest(F.lit(MIN_SEEDS), F.col("n") / 2)).alias("rare"))
-    # Edits spare the n-grams that most copies have, so two common ones count as a seed too.
+    # Edits spare the n-grams that most copies have, so two common ones without a gap count as a seed too.
     pairs = (shared.select("passage", "gram").join(seeds, "gram").groupBy("passage", "item_id")
-             .agg(F.bool_or("rare").alias("rare"), F.count(F.lit(1)).alias("n")).where("rare or n > 1")
+             .agg(F.bool_or("rare").alias("rare"), F.count_if(F.col("gram") % 2 == 0).alias("n")).where("rare or n > 1")
              .select("passage", "item_id")
              .join(passages.select("passage", "words"), "passage").join(items.select("item_id", "item_words"), "item_id"))
 

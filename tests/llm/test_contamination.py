@@ -27,6 +27,28 @@ def test_copies_and_edited_copies_are_found(spark):
     assert c.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_many_changed_words_equal_aligning_everything(spark):
+    # Made-up items, and copies with every fourth or every fifth word changed, or some by chance.
+    import numpy as np
+    import xxhash
+
+    draw = random.Random(6)
+    items = [_words(draw, draw.randint(30, 60)) for _ in range(12)]
+    texts = []
+    for item in items:
+        for change in (lambda i: i % 4 == 3, lambda i: i % 4 == 0, lambda i: i % 5 == 2, lambda i: draw.random() < 0.2):
+            texts.append(_words(draw, 40) + [_words(draw, 1)[0] if change(i) else w for i, w in enumerate(item)] + _words(draw, 40))
+
+    def hashed(words):
+        return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+
+    expected = {(d, i): c.align(hashed(item), hashed(text)) / (2 * len(item)) for i, item in enumerate(items) for d, text in enumerate(texts)}
+    expected = {k: v for k, v in expected.items() if v >= c.MIN_SCORE}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = c.contaminated(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert len(expected) >= 40 and {(r["doc_id"], r["item_id"]): r["score"] for r in found} == expected
+
+
 def test_alignment_equals_the_textbook_table():
     import numpy as np
 
