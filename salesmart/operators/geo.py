@@ -20,6 +20,8 @@ from salesmart.store import checkpoint_dir
 
 BAND = 0.25  # degrees of latitude per band
 CELL = 1.0  # degrees per side of the bounding-box grid
+STRIPS = 256  # strips that a place is divided into at most
+STRIP_EDGES = 400  # edges that a strip should start with
 
 
 def outer_rings(relations: DataFrame) -> DataFrame:
@@ -262,20 +264,63 @@ def postal_rings(places: DataFrame, layers: MapLayers) -> DataFrame:
         layers.rings, "relation_id").select(*PLACE, "relation_id", "member_index", "ring")
 
 
-def dissolve(rings: DataFrame, salt_buckets: int = 16) -> DataFrame:
+def _strips(edges: DataFrame) -> DataFrame:
+    """Per place the latitudes that divide it into strips of about STRIP_EDGES edges; one
+    strip holds more only if the place has over STRIPS times as many edges."""
+    parts = F.percentile_approx("y1", [i / STRIPS for i in range(1, STRIPS)], 10 * STRIPS)
+    step = F.greatest(F.lit(1), F.floor(F.lit(STRIPS * STRIP_EDGES) / F.count(F.lit(1))))
+    return edges.groupBy(*PLACE).agg(parts.alias("parts"), step.alias("step")).select(
+        *[F.col(c).alias(f"__{c}") for c in PLACE],
+        F.array_distinct(F.filter("parts", lambda _, i: (i + 1) % F.col("step") == 0)).alias("borders"))
+
+
+def _in_strips(edges: DataFrame, strips: DataFrame) -> DataFrame:
+    """Edges copied to every `strip` they touch; the one that holds an edge's middle is its `own`."""
+    def strip(y):
+        return F.size(F.filter("borders", lambda b: b <= y))
+
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in PLACE]
+    touched = F.sequence(strip(F.least("y1", "y2") - 1), strip(F.greatest("y1", "y2") + 1))
+    return (edges.join(strips, same).select(*edges.columns, strip((F.col("y1") + F.col("y2")) / 2).alias("middle"),
+                                            F.explode(touched).alias("strip"))
+            .withColumn("own", F.col("middle") == F.col("strip")).drop("middle"))
+
+
+def dissolve(rings: DataFrame) -> DataFrame:
     """Union of each place's rings (each ring filled by the even-odd rule).
 
-    Union is associative, so each place is first unioned in `salt_buckets` slices
-    keyed by a hash of the ring's identity, and the slices' results are unioned last;
-    a place with a great many postal areas is spread over that many tasks.
+    Edges are snapped to a grid of 1e-7 degrees and dealt to strips of latitude. Within a
+    strip, edges are cut where they meet. A piece belongs to the boundary of the union if
+    only one of its sides is inside a ring, which the pieces of its strip tell. So a task
+    holds strips, however many areas a place has; only the boundary that is left, which
+    the place's row has to hold anyway, is joined to rings in one task.
     """
-    # Workers need not have this package installed: the union kernel travels with
-    # the task, pickled by value.
+    # Workers need not have this package installed: the kernels travel with the tasks,
+    # pickled by value.
     cloudpickle.register_pickle_by_value(polygon_union)
-    polys = rings.select(*PLACE, F.array("ring").alias("polygon"),
-                         F.pmod(F.xxhash64("relation_id", "member_index"),
-                                F.lit(salt_buckets)).alias("__salt"))
-    partial = polys.groupBy(*PLACE, "__salt").applyInPandas(
-        polygon_union.partial_union, polygon_union.PARTIAL_SCHEMA)
-    return partial.groupBy(*PLACE).applyInPandas(
-        polygon_union.final_union, polygon_union.DISSOLVED_SCHEMA)
+    checkpoint_dir(rings.sparkSession)
+    key = [*PLACE, "relation_id", "member_index"]
+
+    def pairs(points):
+        n = F.size(points) - 1
+        return F.posexplode(F.arrays_zip(F.slice(points, 1, n).alias("a"), F.slice(points, 2, n).alias("b")))
+
+    grid = F.transform("ring", lambda p: F.struct(F.rint(p["lon"] * polygon_union.GRID).alias("x"),
+                                                  F.rint(p["lat"] * polygon_union.GRID).alias("y")))
+    # Pieces run from left to right: the sides of an edge do not depend on its direction.
+    low, high = F.least("s.a", "s.b"), F.greatest("s.a", "s.b")
+    sides = [low["x"].alias("x1"), low["y"].alias("y1"), high["x"].alias("x2"), high["y"].alias("y2")]
+    edges = (rings.where(F.size("ring") > 1).select(*key, grid.alias("ring")).select(*key, pairs(F.col("ring")).alias("pos", "s"))
+             .where("s.a != s.b").select(*key, "pos", *sides).checkpoint())
+    strips = _strips(edges)
+    points = _in_strips(edges, strips).groupBy(*PLACE, "strip").applyInPandas(
+        polygon_union.cut_points, polygon_union.POINTS_SCHEMA)
+    # A meeting point may be found in several strips, but counts once.
+    along = points.groupBy(*key, "pos").agg(F.array_sort(F.collect_set(F.struct("t", "x", "y"))).alias("p"))
+    places = F.transform("p", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
+    pieces = (along.select(*key, places.alias("p")).select(*key, pairs(F.col("p")).alias("pos", "s"))
+              .where("s.a != s.b").select(*key, *sides))
+    boundary = _in_strips(pieces, strips).groupBy(*PLACE, "strip").applyInPandas(
+        polygon_union.boundary, polygon_union.BOUNDARY_SCHEMA)
+    return boundary.groupBy(*PLACE).applyInPandas(
+        polygon_union.shape, polygon_union.DISSOLVED_SCHEMA)
