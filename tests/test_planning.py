@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
 
 import pytest
 
@@ -32,20 +31,41 @@ def test_target_restatement(spark, data_root, folder):
     assert Counter(tuple(r) for r in planning.target_restatement(spark, d).collect()) == expected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def forecast_by_hand(totals, keys, base):
+    """The twelve months after number `base`, from `totals` by territory and number of the month."""
+    years = max(1, (base - min(m for _, m in totals) + 1) // 12)
+    sold = {(k, m): v for (k, m), v in totals.items() if k in keys and base - 12 * years < m <= base}
+    by_year = [sum(v for (_, m), v in sold.items() if (base - m) // 12 == age) for age in range(years)]
+    found = {}
+    for k in keys:
+        share = sum(0.5 ** ((base - m) // 12) * v / by_year[(base - m) // 12] for (t, m), v in sold.items() if t == k)
+        share /= sum(0.5 ** age for age in range(years))
+        for month in range(base + 1, base + 13):
+            season = sum(v for (_, m), v in sold.items() if (m - month) % 12 == 0) / sum(by_year)
+            found[k, month] = by_year[0] * share * season
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_sales_forecast(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     typed = facts.retype_lines(read_table(spark, d, "order_lines")).where("OrderDate IS NOT NULL")
     totals = defaultdict(float)
-    for r in typed.groupBy("SalesTerritoryKey", F.trunc("OrderDate", "month").alias("m")).agg(F.sum("Sales").alias("s")).collect():
-        totals[r["SalesTerritoryKey"], r["m"]] = float(r["s"] or 0)
+    for r in typed.groupBy("SalesTerritoryKey", F.year("OrderDate") * 12 + F.month("OrderDate")).agg(F.sum("Sales")).collect():
+        totals[r[0], r[1]] = float(r[2] or 0)
     last = max(m for _, m in totals)
-    rows = planning.sales_forecast(spark, d).collect()
-    assert len(rows) == 24 * read_table(spark, d, "territories").count()
-    for r in rows:
-        key, month = r["SalesTerritoryKey"], r["month"]
-        assert r["forecast"] == pytest.approx(totals[key, date(month.year - 1, month.month, 1)])
+    keys = {r["SalesTerritoryKey"] for r in read_table(spark, d, "territories").collect()}
+    expected = {**forecast_by_hand(totals, keys, last - 12), **forecast_by_hand(totals, keys, last)}
+    rows = {(r["SalesTerritoryKey"], r["month"].year * 12 + r["month"].month): r for r in planning.sales_forecast(spark, d).collect()}
+    assert rows.keys() == expected.keys()
+    error = repeated = 0.0
+    for (key, month), r in rows.items():
+        assert r["forecast"] == pytest.approx(expected[key, month])
         assert r["actual"] is None if month > last else float(r["actual"]) == pytest.approx(totals[key, month])
+        if month <= last:
+            error += abs(r["forecast"] - totals[key, month])
+            repeated += abs(totals[key, month - 12] - totals[key, month])
+    assert error < 0.95 * repeated
 
 
 def km(a, b):
