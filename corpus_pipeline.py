@@ -16,8 +16,6 @@ from salesmart.llm import bpe, contamination, language, lines, simhash
 from salesmart.llm.text import read, stored_row
 from salesmart.store import checkpoint_dir
 
-MIN_LANGUAGE_SCORE = 0.3
-
 
 def _packed(docs: DataFrame) -> DataFrame:
     """`text`, and the other columns as `row`, so that no operator replaces one of them."""
@@ -29,14 +27,13 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that resemble no language. If no document
-    has a label, no language is known, and every document with a letter stays."""
+    """Drops documents without letters and those that resemble none of the labelled languages.
+    If no document has a label, no language is known, and every document with a letter stays."""
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(_packed(docs), model)
-    return _unpacked(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)),
-                     docs.columns)
+    return _unpacked(found.where("known"), docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ TRAIN_ROWS = 2_000
 TRAINERS = 4
 EPOCHS = 3
 UNKNOWN = "und"
+# An n-gram is familiar if a tenth as many documents have it as the rarest language has. About
+# this share of others is usual in texts of the learned languages.
+USUAL_SHARE = 0.1
 SPACE = 32
 
 
@@ -36,6 +39,16 @@ class Model:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    familiar: np.ndarray | None = None
+    usual: float = 1.0
+
+    def knows(self, at: np.ndarray, counts: np.ndarray) -> bool:
+        """Whether a text's n-grams are those of the learned languages, as far as its length tells."""
+        if self.familiar is None:
+            return True
+        n = counts.sum()
+        new = counts[~self.familiar[at]].sum() / n
+        return bool(new - 2 * np.sqrt(new * (1 - new) / n) <= self.usual)
 
 
 def _letters() -> np.ndarray:
@@ -143,17 +156,21 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang",
         w = _ftrl(group["text"], group["label"].map(number).to_numpy(), len(number), idf)
         return pd.DataFrame({"rows": [len(group)], "w": [w.astype(np.float32).tobytes()]})
 
+    familiar = total[:-1] >= min(sizes.values()) / 10
+    # The fewer texts are known, the more n-grams a further one adds: about the share found once.
+    usual = USUAL_SHARE + (total[:-1] == 1).sum() / max(1, total[:-1].sum())
+
     fitted = (sample.where(F.col("part") % 5 != 0).groupBy((F.col("part") / 5).cast("int"))
               .applyInPandas(fit, "rows long, w binary").collect())
     if not fitted:
         return train_on_all(sample, languages, idf, fit)
-    return _calibrated(Model(languages, idf, _average(fitted, len(languages))),
+    return _calibrated(Model(languages, idf, _average(fitted, len(languages)), 1.0, familiar, usual),
                        sample.where(F.col("part") % 5 == 0), number)
 
 
 def train_on_all(sample: DataFrame, languages: list[str], idf: np.ndarray, fit) -> Model:
     """For a handful of rows that all fell into the part kept aside."""
-    fitted = sample.groupBy(F.lit(0)).applyInPandas(fit, "rows long, w binary").collect()
+    fitted = sample.groupBy(F.col("part") % 1).applyInPandas(fit, "rows long, w binary").collect()
     return Model(languages, idf, _average(fitted, len(languages)))
 
 
@@ -183,34 +200,37 @@ def _calibrated(model: Model, aside: DataFrame, number: dict[str, int]) -> Model
 
 
 def predict(docs: DataFrame, model: Model, column: str = "text") -> DataFrame:
-    """The rows of `docs` with `lang_pred` (string) and `score` (double, the calibrated
-    probability of that language); input columns of these names are replaced.
+    """The rows of `docs` with `lang_pred` (string), `score` (double, the calibrated
+    probability of that language) and `known` (boolean, whether the text resembles any learned
+    language at all); input columns of these names are replaced.
 
-    A text that is null or has no letter is `und` with score 0, as is every text for a
-    model without languages.
+    A text that is null or has no letter is `und` with score 0 and not known, as is every text
+    for a model without languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = docs.drop("lang_pred", "score")
+    rest = docs.drop("lang_pred", "score", "known")
     kind = T.StructType([*rest.schema.fields, T.StructField("lang_pred", T.StringType()),
-                         T.StructField("score", T.DoubleType())])
+                         T.StructField("score", T.DoubleType()), T.StructField("known", T.BooleanType())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         weights = own.weights / own.temperature
         for part in slices(batches, column):
-            names, scores = [], []
+            names, scores, known = [], [], []
             for at, counts, letters in gram_counts([t or "" for t in part.column(column).to_pylist()]):
                 if letters and own.languages:
                     p = _softmax(_vector(at, counts, own.idf) @ weights[at])
                     best = int(np.argmax(p))
                     names.append(own.languages[best])
                     scores.append(float(p[best]))
+                    known.append(own.knows(at, counts))
                 else:
                     names.append(UNKNOWN)
                     scores.append(0.0)
+                    known.append(False)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                [*part.schema.names, "lang_pred", "score"])
+                [*part.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.bool_())],
+                [*part.schema.names, "lang_pred", "score", "known"])
 
     return rest.mapInArrow(label, kind)
 
