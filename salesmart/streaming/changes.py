@@ -1,35 +1,25 @@
 """Continuous application of the order-line change feed.
 
-Spark's state store keeps, for every line key that a change names, the updates and deletes of
-that key and the groups of lines that came to it. A micro-batch reads and writes only the state
-of the keys that it names, and records which change decides each group next. So its work follows
-the batch, not the feed so far. Late changes take their place in time, and repeated deliveries
-find themselves known.
+A change tells line keys of two things: an update or delete at the key that it names, and the
+arrival of lines at the key that it writes. These messages are kept. A micro-batch looks at the
+messages of the keys that it names, and records which change decides each group of lines there
+next. Late changes take their place in time, and repeated deliveries find themselves known.
 
 `write_sales` follows these decisions and writes the Sales table as it stands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.functions.text import sales_order_key
 from salesmart.operators.changes import rewrite_lines
 from salesmart.operators.facts import LINE_COLUMNS
-from salesmart.store import checkpoint_dir, read_if_exists, write_parquet
+from salesmart.operators.numbering import next_value
+from salesmart.store import BATCH_BYTES, checkpoint_dir, read_if_exists, write_parquet
 
 TOKEN_SCHEMA = "kind string, id long, key string, next_id long, next_op string, line array<string>"
-# Updates and deletes of a key, and groups of lines at it, each in order of time and id.
-STATE_SCHEMA = ("event_ts array<long>, event_id array<long>, event_op array<string>, "
-                "token_ts array<long>, token_id array<long>, token_kind array<string>")
-# The lines that a key had before the feed.
-BASE = (np.iinfo(np.int64).min, -1, "base")
 
 
 def _micros(changes: DataFrame) -> Column:
@@ -53,45 +43,41 @@ def _messages(changes: DataFrame) -> DataFrame:
             .where(F.col("m").isNotNull()).select("m.*", "change_id", "ts", "op"))
 
 
-def _next_event(events: list[tuple], tokens: list[tuple]) -> dict[tuple, tuple]:
-    """For each group of lines the id and kind of the first event after its arrival."""
-    found, at = {}, 0
-    for token in tokens:
-        while at < len(events) and events[at][:2] <= token[:2]:
-            at += 1
-        found[token] = events[at][1:] if at < len(events) else (None, None)
-    return found
-
-
-def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in the messages for one key; returns its groups whose next event is new."""
-    parts = state.get if state.exists else ([], [], [], [], [], [])
-    events, tokens = list(zip(*parts[:3], strict=True)), list(zip(*parts[3:], strict=True)) or [BASE]
-    before = _next_event(events, tokens) if state.exists else {BASE: (None, None)}
-    lines, known = {}, (set(events), set(tokens))
-    for batch in batches:
-        for event, line, change, ts, op in zip(*(batch[c] for c in ("event", "line", "change_id", "ts", "op")), strict=True):
-            row = (int(ts), int(change), op)
-            known[0 if event else 1].add(row)
-            if not event:
-                lines[row] = line
-    events, tokens = (sorted(k) for k in known)
-    state.update(tuple([row[i] for row in rows] for rows in (events, tokens) for i in range(3)))
-    new = [(kind, None if kind == "base" else change, key[0], *after, lines.get((ts, change, kind)))
-           for (ts, change, kind), after in _next_event(events, tokens).items() if before.get((ts, change, kind)) != after]
-    if new:
-        columns = [c.split(" ")[0] for c in TOKEN_SCHEMA.split(", ")]
-        yield pd.DataFrame(new, columns=columns).astype({"id": "Int64", "next_id": "Int64"})
-
-
-def start_change_stream(spark: SparkSession, source_dir: str, schema, root: str, checkpoint: str, files_per_batch: int = 1):
+def _decisions(messages: DataFrame) -> DataFrame:
+    """For each group of lines at a key, the first update or delete after it arrived. The lines
+    that a key had before the feed are a group too."""
+    base = messages.select("key").distinct().select(
+        "key", F.lit(False).alias("event"), F.lit("base").alias("op"))
+    rows = messages.unionByName(base, allowMissingColumns=True).withColumns({
+        "late": F.col("op") != "base", "phase": ~F.col("event"),
+        "ev": F.when(F.col("event"), F.struct("change_id", "op"))})
+    rows = next_value(rows, "key", ["late", "ts", "change_id", "phase"], "ev", "next")
+    return (rows.where(~F.col("event") & (F.col("late") | F.col("next").isNotNull()))
+            .select(F.col("op").alias("kind"), F.col("change_id").alias("id"), "key",
+                    F.col("next.change_id").alias("next_id"), F.col("next.op").alias("next_op"), "line"))
+
+
+def take_in(changes: DataFrame, batch: int, root: str) -> None:
+    """Keeps the messages of a micro-batch and decides again on the keys that it names. A
+    replayed one finds its messages known."""
+    new = _messages(changes)
+    new.drop("line").write.mode("append").parquet(f"{root}/messages")
+    known = changes.sparkSession.read.parquet(f"{root}/messages").join(new.select("key").distinct(), "key", "left_semi")
+    messages = (known.unionByName(new, allowMissingColumns=True).groupBy("key", "event", "change_id", "ts", "op")
+                .agg(F.first("line", True).alias("line")))
+    add_decisions(_decisions(messages), batch, root)
+
+
+def start_change_stream(spark: SparkSession, source_dir: str, schema, root: str, checkpoint: str,
+                        bytes_per_batch: int = BATCH_BYTES):
     """Start (or resume) taking in change files that arrive in `source_dir`; takes what is
-    available now, then stops. Decisions go to `root`/decisions."""
+    available now, then stops. Decisions go to `root`/decisions.
+
+    Every micro-batch has a fixed cost, so waiting files are taken together, up to
+    `bytes_per_batch` and at least one."""
     stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    decisions = _messages(stream).groupBy("key").applyInPandasWithState(
-        _decide, TOKEN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (decisions.writeStream.outputMode("append").foreachBatch(lambda df, batch: add_decisions(df, batch, root))
+              .option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir))
+    return (stream.writeStream.foreachBatch(lambda df, batch: take_in(df, batch, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -47,9 +47,9 @@ def test_stream_equals_batch_with_late_and_repeated_changes(spark):
             f"{source}/file={i}")
         if i == 1:
             change_stream.start_change_stream(spark, source, schema, root,
-                                              checkpoint).awaitTermination()
+                                              checkpoint, 1).awaitTermination()
     change_stream.start_change_stream(spark, source, schema, root,
-                                      checkpoint).awaitTermination()
+                                      checkpoint, 1).awaitTermination()
     streamed = Counter(tuple(r) for r in
                        change_stream.write_sales(spark, root, base).collect())
     everything = spark.createDataFrame([c for f in files for c in f], CHANGE_SCHEMA)
@@ -80,6 +80,17 @@ def test_random_changes_in_any_batches(spark):
     for i in range(3):
         spark.createDataFrame(rows[i::3], local).coalesce(1).write.parquet(f"{source}/file={i}")
     schema = spark.createDataFrame([], local).schema
-    change_stream.start_change_stream(spark, source, schema, root, checkpoint).awaitTermination()
+    change_stream.start_change_stream(spark, source, schema, root, checkpoint, 1).awaitTermination()
     batched = Counter(tuple(r) for r in apply_changes(base, spark.createDataFrame(rows, local)).collect())
     assert Counter(tuple(r) for r in change_stream.write_sales(spark, root, base).collect()) == batched
+
+
+def test_waiting_change_files_are_taken_together(spark):
+    # Made-up changes, one in each file.
+    source, root, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    for i in range(4):
+        spark.createDataFrame([change(i, i, "insert", None, line("SO1", str(i)))], CHANGE_SCHEMA).coalesce(1).write.parquet(f"{source}/file={i}")
+    schema = spark.createDataFrame([], CHANGE_SCHEMA).schema
+    change_stream.start_change_stream(spark, source, schema, root, checkpoint).awaitTermination()
+    decisions = spark.read.parquet(f"{root}/decisions")
+    assert decisions.count() == 4 and decisions.select("batch").distinct().count() == 1
