@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.ingest import DEFECTS_SCHEMA
 from salesmart.sources import landing
-from salesmart.store import read_if_exists
+from salesmart.store import BATCH_BYTES, read_if_exists
 
 LINES_SCHEMA = "path string, line_number bigint, line string"
 
@@ -46,14 +46,15 @@ def load_batch(lines: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_landing_stream(spark: SparkSession, source_dir: str, root: str,
-                         checkpoint: str, folders_per_batch: int = 1):
+                         checkpoint: str, bytes_per_batch: int = BATCH_BYTES):
     """Start (or resume) the ingest of folder files arriving in `source_dir`.
 
-    Returns the StreamingQuery, triggered to take what is available now in batches of
-    `folders_per_batch` files and then stop; run it again to take later arrivals.
+    Returns the StreamingQuery, triggered to take what is available now and then stop; run
+    it again to take later arrivals. Every micro-batch has a fixed cost, so waiting folders
+    are taken together, up to `bytes_per_batch` and at least one.
     """
     stream = (spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", folders_per_batch).parquet(source_dir))
+              .option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir))
     return (stream.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -10,6 +10,7 @@ from collections import Counter
 from salesmart.operators.changes import apply_changes
 from salesmart.operators.facts import LINE_COLUMNS
 from salesmart.streaming import changes as change_stream
+from salesmart.streaming import landing as landing_stream
 
 CHANGE_SCHEMA = ("change_id bigint, change_ts timestamp, op string, OldSalesOrderKey string, "
                  "SalesOrderKey string, " + ", ".join(f"{c} string" for c in LINE_COLUMNS))
@@ -94,3 +95,15 @@ def test_waiting_change_files_are_taken_together(spark):
     change_stream.start_change_stream(spark, source, schema, root, checkpoint).awaitTermination()
     decisions = spark.read.parquet(f"{root}/decisions")
     assert decisions.count() == 4 and decisions.select("batch").distinct().count() == 1
+
+
+def test_waiting_folders_are_taken_together(spark):
+    # Made-up files of three folders; one line of the second folder is too wide.
+    source, root, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    for i in range(3):
+        rows = [(f"drop-{i}/T.csv", n + 1, text) for n, text in enumerate(["a\tb", "1\t2", "3\t4\t5" if i == 1 else "3\t4"])]
+        spark.createDataFrame(rows, landing_stream.LINES_SCHEMA).coalesce(1).write.parquet(f"{source}/folder={i}")
+    landing_stream.start_landing_stream(spark, source, root, checkpoint).awaitTermination()
+    assert {tuple(r) for r in landing_stream.loaded_files(spark, root).collect()} == {
+        ("drop-0/T.csv", "T", 2, 0), ("drop-1/T.csv", "T", 1, 1), ("drop-2/T.csv", "T", 2, 0)}
+    assert spark.read.parquet(f"{root}/status").select("batch").distinct().count() == 1
