@@ -160,3 +160,12 @@ def test_organized_sales_report_lines_without_parents(spark, data_root):
     lost = Counter(r["SalesOrderKey"] for r in sales.collect() if r["ProductKey"] is not None and r["ProductKey"] not in products)
     reported = latest(spark, table_path(spark, d, "reports", "organize_sales/orphans")).where("constraint_name = 'FK_Sales_Product'")
     assert lost and Counter(r["SalesOrderKey"] for r in reported.collect()) == lost
+
+
+def test_order_numbers_are_checked_in_all_shuffle_partitions(spark, sf):
+    from salesmart.plans.integrity import foreign_key_check
+
+    plan = foreign_key_check(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    dealt = [x for x in plan.splitlines() if "Exchange hashpartitioning(SalesOrderNumber" in x]
+    # Spark merges no partitions of a join of which one side is dealt to a set number of them.
+    assert any("REPARTITION_BY_NUM" in x for x in dealt)
