@@ -162,6 +162,28 @@ def test_organized_sales_report_lines_without_parents(spark, data_root):
     assert lost and Counter(r["SalesOrderKey"] for r in reported.collect()) == lost
 
 
+def test_rows_are_split_by_the_keys_of_a_join(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.joins import split_by_keys
+
+    df = spark.range(20000).selectExpr("IF(id = 0, NULL, concat('SO', id)) k", "id")
+    near, far = split_by_keys(df, F.col("k"), spark.range(0, 20000, 100).selectExpr("concat('SO', id) k"))
+    found, rest = ({r["id"] for r in part.collect()} for part in (near, far))
+    assert found >= set(range(100, 20000, 100)) and len(found) < 300
+    assert not found & rest and found | rest == set(range(20000))
+
+
+def test_bucketed_rows_are_written_where_they_are(spark, tmp_path):
+    from salesmart import store
+
+    # Rows that no task may shuffle: each of the three tasks writes to every bucket.
+    rows = spark.range(0, 3000, 1, 3).selectExpr("CAST(id AS string) k")
+    store.write_buckets(rows, str(tmp_path), "k", 4)
+    assert len(list(tmp_path.rglob("rows/**/*.parquet"))) == 3 * 4
+    assert store.read_buckets(spark, str(tmp_path), rows.schema).distinct().count() == 3000
+
+
 def test_order_numbers_are_checked_in_all_shuffle_partitions(spark, sf):
     from salesmart.plans.integrity import foreign_key_check
 
